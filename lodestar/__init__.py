@@ -14,3 +14,11 @@ returns a lazy DataFrame; nothing is collected unless a result is bounded.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (pandas UDFs, mapInPandas) are shipped with
+# their code, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
