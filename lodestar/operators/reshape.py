@@ -115,3 +115,13 @@ def reconcile_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return stacked.agg(
         *[F.count_if(F.col("_what") == w).cast("long").alias(w) for w in ("n_fact", "n_dim", "n_used")]
     )
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the result has one copy of each key."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
