@@ -8,7 +8,7 @@ an ordinary equi-join on the cube key, only the right points of its neighbourhoo
 
 If the best candidate of a left row lies within chord ``h``, no closer point can sit
 outside the neighbourhood, so the match is proven exact. Rows without such a match
-go to the next round with a cube four times larger; once ``h >= 2`` the neighbourhood
+go to the next round with a cube ``GROWTH`` times larger; once ``h >= 2`` the neighbourhood
 is the whole sphere, so every row is settled after a handful of rounds. Each round's
 remaining rows are checkpointed to the shared checkpoint folder, which cuts the
 lineage and survives lost executors. The right side is only ever replicated 27 times,
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from lodestar.functions.geo import EARTH_RADIUS_KM, ELLIPSOID_SPHERE_SLACK, geodesic_km, great_circle_km, unit_vector
 from lodestar.sources.sinks import checkpoint_root
 
+# Factor by which the cube grows between rounds.
+GROWTH = 8.0
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -84,16 +86,21 @@ def nearest_on_sphere(
     dist_col: str = "dist_km",
     radius_km: float = EARTH_RADIUS_KM,
     start_km: float | None = None,
+    left_key: list[str] | None = None,
 ) -> DataFrame:
     """Every left row with the columns ``right_cols`` of its nearest right point by
     great-circle distance (``dist_col``, km). Ties go to the least ``tiebreak``
     tuple. Left rows with NULL coordinates, or an empty right side, get NULLs.
 
     ``right_cols`` must include ``tiebreak``; right rows with NULL coordinates are
-    ignored."""
+    ignored. ``left_key`` names columns that identify a left row; without it the
+    rows are numbered and checkpointed so the numbering is stable."""
     checkpoint_root(left.sparkSession)
+    if left_key:
+        tagged = left.withColumn("_lid", F.struct(*left_key))
+    else:
+        tagged = left.withColumn("_lid", F.monotonically_increasing_id()).checkpoint(eager=True)
     lid = "_lid"
-    tagged = left.withColumn(lid, F.monotonically_increasing_id()).checkpoint(eager=True)
     pts = tagged.filter(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull()).select(
         lid, F.col(left_lon).alias("_llon"), F.col(left_lat).alias("_llat")
     )
@@ -121,7 +128,7 @@ def nearest_on_sphere(
         remaining = remaining.join(ok.select(lid), lid, "left_anti").checkpoint(eager=True)
         if remaining.isEmpty():
             break
-        h = min(4.0 * h, 2.0)
+        h = min(GROWTH * h, 2.0)
     matched = settled[0]
     for s in settled[1:]:
         matched = matched.unionByName(s)
@@ -139,6 +146,7 @@ def nearest_on_ellipsoid(
     right_cols: list[str],
     tiebreak: list[str],
     dist_col: str = "geo_km",
+    left_key: list[str] | None = None,
 ) -> DataFrame:
     """Every left row with the columns of its nearest right point on the WGS84
     ellipsoid (Vincenty distance in km as ``dist_col``); ties to the least
@@ -153,7 +161,10 @@ def nearest_on_ellipsoid(
     formula (an Arrow-batched pandas UDF)."""
     checkpoint_root(left.sparkSession)
     lid = "_lid2"
-    tagged = left.withColumn(lid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    if left_key:
+        tagged = left.withColumn(lid, F.struct(*left_key))
+    else:
+        tagged = left.withColumn(lid, F.monotonically_increasing_id()).checkpoint(eager=True)
     pts = tagged.filter(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull()).select(
         lid, F.col(left_lon).alias("_qlon"), F.col(left_lat).alias("_qlat")
     )
@@ -161,7 +172,8 @@ def nearest_on_ellipsoid(
         *dict.fromkeys(right_cols + [right_lon, right_lat])
     )
     r = r.select(*right_cols, F.col(right_lon).alias("_rlon"), F.col(right_lat).alias("_rlat"))
-    sph = nearest_on_sphere(pts, r.select("_rlon", "_rlat"), "_qlon", "_qlat", "_rlon", "_rlat", [], [], dist_col="_d0")
+    sph = nearest_on_sphere(pts, r.select("_rlon", "_rlat"), "_qlon", "_qlat", "_rlon", "_rlat", [], [], dist_col="_d0",
+                            left_key=[lid])
     base_km = start_cell_km(r, "_rlon", "_rlat")
     levels = []
     h = _km_to_chord(base_km)
@@ -169,7 +181,7 @@ def nearest_on_ellipsoid(
         levels.append(h)
         if h >= 2.0:
             break
-        h = min(4.0 * h, 2.0)
+        h = min(GROWTH * h, 2.0)
     radius = F.lit(2.0) * F.sin(F.least(F.col("_d0") * ELLIPSOID_SPHERE_SLACK / F.lit(2 * EARTH_RADIUS_KM), F.lit(math.pi / 2)))
     level_expr = F.lit(len(levels) - 1)
     for i in reversed(range(len(levels))):

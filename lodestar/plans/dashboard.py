@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.reshape import null_safe_join_cond
 from lodestar.plans import panel as P
-from lodestar.sources.sinks import work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_table
 
 # Relationship keys between the hub (the indicator panel) and each view.
 RELATIONSHIPS = {
@@ -31,12 +31,18 @@ RELATIONSHIPS = {
 }
 
 
-def dashboard_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The five tables of the dashboard, lazily."""
+def dashboard_tables(spark: SparkSession, base_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
+    """The five tables of the dashboard, lazily. With ``materialize`` the two clean
+    panels are checkpointed first, so views derived from them share one computation
+    and one short lineage."""
     panel = P.indicator_panel(spark, base_dir)
+    gdp = P.gdp_panel(spark, base_dir)
+    if materialize:
+        checkpoint_root(spark)
+        panel, gdp = panel.checkpoint(eager=True), gdp.checkpoint(eager=True)
     return {
         "panel": panel,
-        "gdp": P.gdp_panel(spark, base_dir),
+        "gdp": gdp,
         "ranks": P.ranks_of(panel),
         "focus_yoy": P.focus_yoy(panel),
         "peer_yoy": P.peer_yoy(panel),
@@ -92,7 +98,7 @@ def cross_filtered_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns the restricted views stacked in long form: view name, country_code,
     series_name, year and the view's measure (value, rank or change)."""
-    tables = dashboard_tables(spark, base_dir)
+    tables = dashboard_tables(spark, base_dir, materialize=True)
     selection = tables["ranks"].filter(F.col("country_rank") == 1).select("country_code", "series_name")
     views = cross_filtered(tables, "ranks", selection)
     measures = {

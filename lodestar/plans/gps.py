@@ -99,7 +99,8 @@ def station_speed_azimuth(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_trench_of(stations: DataFrame, nodes: DataFrame, strike_rows: DataFrame) -> DataFrame:
     pts = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     n = nodes.select(F.col("lon").alias("node_lon"), F.col("lat").alias("node_lat"))
-    near = nearest_on_sphere(pts, n, "lon", "lat", "node_lon", "node_lat", ["node_lon", "node_lat"], ["node_lon", "node_lat"], dist_col="trench_km")
+    near = nearest_on_sphere(pts, n, "lon", "lat", "node_lon", "node_lat", ["node_lon", "node_lat"], ["node_lon", "node_lat"], dist_col="trench_km",
+                             left_key=["sta", "label"])
     return attach_strike(near, "node_lon", "node_lat", strike_rows, "node_strike")
 
 
@@ -122,13 +123,14 @@ def profile_of(spark: SparkSession, base_dir: str) -> DataFrame:
     box = strikes.filter(F.col("lon").between(*STRIKE_BOX_LON) & F.col("lat").between(*STRIKE_BOX_LAT)).select(
         F.col("lon").alias("_blon"), F.col("lat").alias("_blat")
     )
-    dist = nearest_on_sphere(s.select("sta", "label", "lon", "lat"), box, "lon", "lat", "_blon", "_blat", [], [], dist_col="dist_km").select(
+    dist = nearest_on_sphere(s.select("sta", "label", "lon", "lat"), box, "lon", "lat", "_blon", "_blat", [], [], dist_col="dist_km",
+                             left_key=["sta", "label"]).select(
         "sta", "label", "dist_km"
     )
     plates = plates_for_join(spark, base_dir)
     plate = nearest_on_ellipsoid(
         s.select("sta", "label", "lon", "lat"), plates, "lon", "lat", "_plon", "_plat", ["plate_no", "plate_azimuth"], ["plate_no"],
-        dist_col="plate_km",
+        dist_col="plate_km", left_key=["sta", "label"],
     ).select("sta", "label", "plate_azimuth")
     rows = trench.join(dist, ["sta", "label"], "left").join(plate, ["sta", "label"], "left")
     p = F.when(F.col("node_strike").isNotNull(), F.col("plate_azimuth"))

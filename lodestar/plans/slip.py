@@ -84,11 +84,13 @@ def slip_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return slip_vectors_of(thrust_of(latest_events(spark, base_dir)))
 
 
-def nearest_trench(points: DataFrame, lon: str, lat: str, nodes: DataFrame, strike_rows: DataFrame) -> DataFrame:
+def nearest_trench(points: DataFrame, lon: str, lat: str, nodes: DataFrame, strike_rows: DataFrame,
+                   key: list[str] | None = None) -> DataFrame:
     """Each point with its nearest trench node (node_lon, node_lat, trench_km) and
     the node's strike rows (``node_strike``)."""
     n = nodes.select(F.col("lon").alias("node_lon"), F.col("lat").alias("node_lat"))
-    near = nearest_on_sphere(points, n, lon, lat, "node_lon", "node_lat", ["node_lon", "node_lat"], ["node_lon", "node_lat"], dist_col="trench_km")
+    near = nearest_on_sphere(points, n, lon, lat, "node_lon", "node_lat", ["node_lon", "node_lat"], ["node_lon", "node_lat"], dist_col="trench_km",
+                             left_key=key)
     return attach_strike(near, "node_lon", "node_lat", strike_rows, "node_strike")
 
 
@@ -106,7 +108,7 @@ def trench_strike_of(thrust: DataFrame, nodes: DataFrame, strike_rows: DataFrame
         inside = snap("_elon", GRID_STEP).between(F.lit(lo - EXTENT_PAD), F.lit(hi + EXTENT_PAD))
     ev = ev.withColumn("_in", F.coalesce(inside, F.lit(False)))
     cand = ev.filter("_in")
-    near = nearest_trench(cand, "_elon", "_elat", nodes, strike_rows)
+    near = nearest_trench(cand, "_elon", "_elat", nodes, strike_rows, key=["event_id"])
     outside = ev.filter(~F.col("_in")).select(
         "event_id", "_elon", "_elat", "_in",
         *[F.lit(None).cast("double").alias(c) for c in ("node_lon", "node_lat", "trench_km", "node_strike")],
@@ -144,7 +146,7 @@ def plate_motion_of(trench: DataFrame, plates: DataFrame) -> DataFrame:
     events = trench.filter(F.col("trench_strike").isNotNull()).select("event_id", "_elon", "_elat").dropDuplicates(["event_id"])
     near = nearest_on_ellipsoid(
         events, plates, "_elon", "_elat", "_plon", "_plat",
-        ["plate_no", "plate_azimuth", "plate_vel"], ["plate_no"], dist_col="plate_km",
+        ["plate_no", "plate_azimuth", "plate_vel"], ["plate_no"], dist_col="plate_km", left_key=["event_id"],
     ).select("event_id", "plate_no", "plate_azimuth", "plate_vel", "plate_km")
     joined = trench.join(near, "event_id", "left")
     has = F.col("trench_strike").isNotNull()

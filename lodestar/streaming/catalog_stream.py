@@ -80,23 +80,19 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_di
     still.write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}")
 
 
-def ingest_catalog_stream(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1,
-                          stop_after_batches: int | None = None) -> None:
-    """Run the stream over the files now in ``landing_dir`` (an available-now trigger)
-    and return when they are processed. ``stop_after_batches`` stops earlier, as a
-    crash or operator stop would; a later call resumes from the checkpoint."""
+def ingest_catalog_stream(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Run the stream over the files now in ``landing_dir`` (an available-now trigger,
+    one micro-batch per ``max_files_per_trigger`` files) and return when they are
+    processed. A later call with the same ``state_dir`` resumes from the stream's
+    checkpoint and reads only files that arrived since."""
     stream = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    seen = {"n": 0}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
-            raise _Stop()
         process_batch(spark, batch, batch_id, state_dir)
-        seen["n"] += 1
 
     query = (
         stream.writeStream.foreachBatch(run)
@@ -104,18 +100,7 @@ def ingest_catalog_stream(spark: SparkSession, landing_dir: str, state_dir: str,
         .trigger(availableNow=True)
         .start()
     )
-    try:
-        query.awaitTermination()
-    except Exception as exc:
-        if stop_after_batches is None or "_Stop" not in str(exc):
-            raise
-    finally:
-        if query.isActive:
-            query.stop()
-
-
-class _Stop(Exception):
-    """Raised inside a batch to stop the stream before that batch is applied."""
+    query.awaitTermination()
 
 
 def current_events(spark: SparkSession, state_dir: str) -> DataFrame:

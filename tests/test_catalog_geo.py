@@ -59,7 +59,7 @@ def test_fixed_width_record(spark):
     assert r.location == "SYNTHETIC REGION"
     assert (r.strike_1, r.dip_1, r.rake_1, r.strike_2, r.dip_2, r.rake_2) == (210, 20, 90, 30, 70, 90)
     t = C.thrust_of(C.latest_per_event(ev)).collect()
-    assert t == []  # rakes of 90 pass, but nothing else excludes it: check plane choice below
+    assert [(x.strike, x.dip, x.rake) for x in t] == [(210.0, 20.0, 90.0)]
     tie = spark.createDataFrame([("e", 140.0, 40.0, 10.0, 45.0, 45.0, 80.0, 100.0, 1.0, 2.0)],
                                 "event_id string, lon double, lat double, depth double, dip_1 double, dip_2 double, rake_1 double, rake_2 double, strike_1 double, strike_2 double")
     tie = tie.select("*", *[F.lit(None).cast(t).alias(c) for c, t in [("event_date", "date"), ("mb", "double"), ("ms", "double"), ("location", "string")]])
