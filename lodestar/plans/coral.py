@@ -10,7 +10,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.numeric import finite_or_null, round_half_away
+from lodestar.functions.numeric import col_of, finite_or_null, round_half_away
 from lodestar.operators.nmds import hash_uniform, landmark_configuration, nmds, place_against_landmarks, principal_axes
 from lodestar.operators.ols import grouped_ols
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
@@ -142,6 +142,9 @@ def coral_community_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bray_curtis(a, b, dim: int = len(RATIOS)):
+    """sum |a - b| / sum (a + b) over ``dim`` values of two vector columns; NULL when
+    the denominator is 0."""
+    a, b = col_of(a), col_of(b)
     num = None
     den = None
     for i in range(dim):
