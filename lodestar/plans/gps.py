@@ -12,7 +12,7 @@ from lodestar.functions.numeric import decimal_year_to_date, parse_double, wrap_
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.operators.reshape import melt, unique_by_key
 from lodestar.plans.slip import attach_strike, plates_for_join, slab_strike_clean, trench_nodes
-from lodestar.sources.sinks import work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_table
 from lodestar.sources.tables import read_table
 
 # Field names of a velocity line, in order.
@@ -118,6 +118,9 @@ def profile_of(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("lon").between(*PROFILE_LON) & F.col("lat").between(*PROFILE_LAT)
         & (F.col("ve") <= 0) & F.col("ve").isNotNull() & F.col("vn").isNotNull()
     ).select("sta", "label", "lon", "lat", "ve", "vn")
+    # The selected stations feed three nearest-point joins: compute them once.
+    checkpoint_root(spark)
+    s = s.checkpoint(eager=True)
     strikes = slab_strike_clean(spark, base_dir)
     trench = nearest_trench_of(s, trench_nodes(spark, base_dir), strikes)
     box = strikes.filter(F.col("lon").between(*STRIKE_BOX_LON) & F.col("lat").between(*STRIKE_BOX_LAT)).select(

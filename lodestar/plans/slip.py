@@ -16,7 +16,7 @@ from lodestar.functions.geo import signed_azimuth, slip_vector
 from lodestar.functions.numeric import finite_or_null, grid_key, snap, wrap_360, wrap_strike
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.plans.catalog import latest_events, thrust_of
-from lodestar.sources.sinks import work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_table
 from lodestar.sources.tables import read_table
 
 # Shallowest slab depth (km, negative down) that still counts as the trench.
@@ -121,7 +121,10 @@ def trench_strike_of(thrust: DataFrame, nodes: DataFrame, strike_rows: DataFrame
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    thrust = thrust_of(latest_events(spark, base_dir))
+    """Thrust events (checkpointed once: every later branch reuses them instead of
+    re-parsing the catalog), trench nodes and strike rows."""
+    checkpoint_root(spark)
+    thrust = thrust_of(latest_events(spark, base_dir)).checkpoint(eager=True)
     return thrust, trench_nodes(spark, base_dir), slab_strike_clean(spark, base_dir)
 
 
@@ -178,7 +181,7 @@ def obliquity_of(thrust: DataFrame, vectors: DataFrame, plate_rows: DataFrame) -
 def obliquity_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole slip-obliquity table (lazy)."""
     thrust, nodes, strikes = _inputs(spark, base_dir)
-    trench = trench_strike_of(thrust, nodes, strikes)
+    trench = trench_strike_of(thrust, nodes, strikes).checkpoint(eager=True)
     plate_rows = plate_motion_of(trench, plates_for_join(spark, base_dir))
     return obliquity_of(thrust, slip_vectors_of(thrust), plate_rows)
 
