@@ -407,3 +407,34 @@ st AS (SELECT genus, round(avg(radius), 4) AS rm, round(stddev_pop(radius), 4) A
 SELECT g.genus, CAST(g.n AS BIGINT) AS n, [{', '.join(f'g.m{i}' for i in range(len(RATIOS)))}] AS centre,
     st.rm AS radius_mean, st.rs AS radius_std, CASE WHEN st.rm <> 0 THEN st.rs / st.rm END AS radius_ratio
 FROM g JOIN st ON g.genus IS NOT DISTINCT FROM st.genus"""
+
+
+def _community_sql() -> str:
+    n = len(RATIOS)
+    neg = " OR ".join(f"{r} < 0" for r in RATIOS)
+    top = "greatest(" + ", ".join(f"max({r})" for r in RATIOS) + ")"
+    v = [f"CASE WHEN m.top > {SQRT_ABOVE} THEN sqrt({r}) ELSE {r} END AS v{i}" for i, r in enumerate(RATIOS)]
+    cmax = ", ".join(f"max(v{i}) AS c{i}" for i in range(n))
+    w = [f"CASE WHEN cm.top2 > {WISCONSIN_ABOVE} THEN (CASE WHEN cm.c{i} > 0 THEN s.v{i} / cm.c{i} ELSE 0 END) ELSE s.v{i} END AS w{i}"
+         for i in range(n)]
+    tot = " + ".join(f"w{i}" for i in range(n))
+    return f"""{SAMPLES_CTES},
+base AS (SELECT * FROM samples WHERE species IS NOT NULL AND pCO2_groups IS NOT NULL AND {_COMPLETE}),
+good AS (SELECT * FROM base WHERE NOT ({neg})),
+m AS (SELECT {top} AS top FROM good),
+s AS (SELECT g.sample_id, g.species, g.pCO2_groups, {', '.join(v)} FROM good g, m),
+cm AS (SELECT {cmax}, (SELECT CASE WHEN top > {SQRT_ABOVE} THEN sqrt(top) ELSE top END FROM m) AS top2 FROM s),
+w AS (SELECT s.sample_id, s.species, s.pCO2_groups, cm.top2, {', '.join(w)} FROM s, cm),
+community AS (SELECT sample_id, species, pCO2_groups, CASE WHEN top2 > {WISCONSIN_ABOVE}
+    THEN CASE WHEN ({tot}) <> 0 THEN [{', '.join(f'w{i} / ({tot})' for i in range(n))}] END
+    ELSE [{', '.join(f'w{i}' for i in range(n))}] END AS features FROM w)"""
+
+
+COMMUNITY_CTES = _community_sql()
+CORAL_COMMUNITY_TRANSFORM_SQL = f"WITH {COMMUNITY_CTES}\nSELECT * FROM community"
+_BC_NUM = " + ".join(f"abs(a.features[{i + 1}] - b.features[{i + 1}])" for i in range(len(RATIOS)))
+_BC_DEN = " + ".join(f"(a.features[{i + 1}] + b.features[{i + 1}])" for i in range(len(RATIOS)))
+CORAL_BRAY_CURTIS_PAIRS_SQL = f"""WITH {COMMUNITY_CTES},
+c AS (SELECT sample_id, features FROM community WHERE features IS NOT NULL)
+SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, CASE WHEN ({_BC_DEN}) <> 0 THEN ({_BC_NUM}) / ({_BC_DEN}) END AS dissimilarity
+FROM c a JOIN c b ON a.sample_id < b.sample_id"""

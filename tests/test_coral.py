@@ -11,7 +11,7 @@ from lodestar.operators.ols import grouped_ols, t_two_sided_p
 from lodestar.plans import coral as K
 
 
-@pytest.mark.parametrize("name", ["coral_ingest", "coral_element_describe", "coral_genus_geometry"])
+@pytest.mark.parametrize("name", ["coral_ingest", "coral_element_describe", "coral_genus_geometry", "coral_community_transform"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_coral_jobs_match_sql(spark, name, folder, tmp_path):
     base = data_dir(folder)
@@ -20,6 +20,11 @@ def test_coral_jobs_match_sql(spark, name, folder, tmp_path):
     assert_same_rows(df, base, getattr(K, name.upper() + "_SQL"))
 
 
+def test_bray_curtis_pairs_match_sql(spark):
+    base = data_dir("sf0.001")
+    assert_same_rows(K.coral_bray_curtis_pairs(spark, base), base, K.CORAL_BRAY_CURTIS_PAIRS_SQL)
+
+
 def test_ols_worked_example(spark):
     rows = [("g", 28.0, float(x), float(y)) for x, y in zip([1, 2, 3, 4, 5], [2, 4, 5, 4, 5])]
     rows += [("c", 28.0, 3.0, 1.0), ("c", 28.0, 3.0, 2.0), ("c", 28.0, 3.0, 4.0)]  # constant x
