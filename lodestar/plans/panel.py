@@ -28,7 +28,7 @@ from lodestar.operators.reshape import (
     unique_by_key,
 )
 from lodestar.operators.window import directional_rank, period_change
-from lodestar.sources.sinks import work_path, write_csv, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_csv, write_table
 from lodestar.sources.tables import read_table
 
 YEARS = list(range(2011, 2021))
@@ -212,8 +212,10 @@ def build_indicator_star(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def indicator_dimension_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row comparing distinct fact codes, dimension rows and used dimension rows."""
-    star = star_schema(indicator_panel(spark, base_dir))
+    """One row comparing distinct fact codes, dimension rows and used dimension rows.
+    The panel feeds six branches, so it is checkpointed once first."""
+    checkpoint_root(spark)
+    star = star_schema(indicator_panel(spark, base_dir).checkpoint(eager=True))
     c = reconcile_dimension(star.fact, star.dim_country, "country_code")
     s = reconcile_dimension(star.fact, star.dim_series, "series_code")
     stacked = c.select(F.lit("c").alias("_d"), "*").unionByName(s.select(F.lit("s").alias("_d"), "*"))
