@@ -5,8 +5,6 @@ Arrow-batched pandas UDF (Vincenty's iteration does not vectorise as a Column)."
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -158,6 +156,3 @@ def geodesic_km(lon1, lat1, lon2, lat2) -> Column:
 # within this factor of the best spherical distance contain the ellipsoidal winner.
 ELLIPSOID_SPHERE_SLACK = 1.02
 
-
-def deg_to_km_lat() -> float:
-    return math.pi * EARTH_RADIUS_KM / 180.0
