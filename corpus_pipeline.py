@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.llm.importance_sampling import documents_like_good_ones
-from lodestar.llm.language_id import documents_in_known_languages, page_origins
+from lodestar.llm.language_id import documents_in_known_languages
 from lodestar.llm.packing import VOCABULARY, packed_documents
 from lodestar.llm.simhash_dedup import first_of_each_group
 from lodestar.llm.source_mix import mixed_documents
@@ -23,7 +23,7 @@ from lodestar.sources.sinks import checkpoint_root
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents in no known language."""
-    return documents_in_known_languages(docs, page_origins(read_table(spark, tables, "pages")))
+    return documents_in_known_languages(docs, read_table(spark, tables, "pages"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
