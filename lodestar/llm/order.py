@@ -17,14 +17,15 @@ from lodestar.sources.sinks import checkpoint_root
 def running_total(df: DataFrame, order: list[Column | str], amount: Column, name: str = "before") -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows that sort before the row.
 
-    The rows are range-sorted once and checkpointed, which fixes what each partition
-    holds. One number per partition (its total) goes through the driver; the totals of
+    The rows are checkpointed, as a range sort looks at its input twice, then sorted and
+    checkpointed again, which fixes what each partition holds. One number per partition (its total) goes through the driver; the totals of
     the partitions before it are each partition's start. ``order`` should end in a
     unique column, so that equal keys can be split between partitions. The result keeps
     the sorted layout. An empty table gives an empty result.
     """
     checkpoint_root(df.sparkSession)
-    rows = df.withColumn(name, amount.cast("long")).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    rows = df.withColumn(name, amount.cast("long")).checkpoint()
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     totals = dict(rows.groupBy(F.spark_partition_id()).agg(F.sum(name)).collect())
     starts, total = {}, 0
     for part in sorted(totals):
