@@ -43,6 +43,11 @@ def bits_for(vocabulary_size: int) -> int:
     return max(1, (vocabulary_size - 1).bit_length())
 
 
+def moved_as(vocabulary_size: int) -> type:
+    """The smallest integer type that holds every id, for ids on their way to a file."""
+    return np.uint16 if vocabulary_size <= 1 << 16 else np.uint32
+
+
 def pack_bits(ids: np.ndarray, bits: int) -> np.ndarray:
     """Ids as 64-bit words, ``bits`` words for each 64 ids; the last block is filled with zeros."""
     rows = np.zeros((-(-len(ids) // BLOCK), BLOCK), np.uint64)
@@ -139,13 +144,23 @@ class TokenReader:
         """The ids of the k-th document of the file."""
         return self.ids(int(self.bounds[k]), int(self.bounds[k + 1]))
 
+    def documents(self) -> Iterator[np.ndarray]:
+        """The ids of each document in turn, unpacked many documents at a time."""
+        at = 0
+        while at < len(self.docs):
+            first = int(self.bounds[at])
+            stop = max(at + 1, int(np.searchsorted(self.bounds, first + CHUNK, "right")) - 1)
+            ids = self.ids(first, int(self.bounds[stop]))
+            yield from np.split(ids, self.bounds[at + 1: stop] - first)
+            at = stop
+
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> DataFrame:
     """Encode whole texts and write them to ``folder``, a new folder that the cluster shares.
 
     Returns the list of files: ``file`` (its rank), ``path``, ``documents`` and ``ids``.
     The ranges of document ids that go to each file come from quantiles of the id column
-    alone, so texts are encoded once and only packed ids are shuffled. A file appears
+    alone, so texts are encoded once and only ids are shuffled. A file appears
     under its name when it is complete; a task that runs again writes the same bytes. A
     null text gives the end id alone. Rows without an id are left out, as the order has no
     place for them; rows with equal ids stand side by side, ordered by their ids' bytes.
@@ -159,18 +174,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(tokenizer)
-        bits = bits_for(encoder.size)
+        kind = moved_as(encoder.size)
         for batch in pieces(batches, "text"):
             ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch.column("text").to_pylist())]
-            packed = [pack_bits(x, bits).tobytes() for x in ids]
+            data = [x.astype(kind).tobytes() for x in ids]
             file = np.searchsorted(cuts, batch.column("doc_id").to_numpy(), "left")
-            columns = [pa.array(file, pa.int32()), batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["file", "doc_id", "n", "packed"])
+            columns = [pa.array(file, pa.int32()), batch.column("doc_id"), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["file", "doc_id", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
-        bits = bits_for(WordTokenizer(tokenizer).size)
+        size = WordTokenizer(tokenizer).size
+        bits, kind = bits_for(size), moved_as(size)
         now, writer, part, done = None, None, "", []
 
         def finish():
@@ -180,19 +196,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             done.append((now, name, len(writer.docs), writer.total))
 
         for batch in batches:
-            for file, doc, n, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for file, doc, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 if file != now:
                     if writer:
                         finish()
                     now, part = file, f"{root}/{file:08d}.{uuid.uuid4().hex}"
                     writer = TokenWriter(store.open_output_stream(part), bits)
-                writer.add(doc, unpack_bits(np.frombuffer(packed, np.uint64), bits)[:n])
+                writer.add(doc, np.frombuffer(ids, kind))
         if writer:
             finish()
         yield pa.RecordBatch.from_pylist([dict(zip(("file", "path", "documents", "ids"), x)) for x in done], pa.schema([("file", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]))
 
-    encoded = docs.mapInArrow(encode, "file int, doc_id long, n long, packed binary")
-    dealt = encoded.repartition(len(cuts) + 1, "file").sortWithinPartitions("file", "doc_id", "packed")
+    encoded = docs.mapInArrow(encode, "file int, doc_id long, ids binary")
+    dealt = encoded.repartition(len(cuts) + 1, "file").sortWithinPartitions("file", "doc_id", "ids")
     return dealt.mapInArrow(write, "file int, path string, documents long, ids long").checkpoint()
 
 
@@ -211,7 +227,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             for path, start in zip(*(batch.column(c).to_pylist() for c in ("path", "start"))):
                 with store.open_input_file(path) as stream:
                     reader = TokenReader(stream)
-                    sums = [zlib.crc32(reader.document(k).astype("<u4")) for k in range(len(reader.docs))]
+                    sums = [zlib.crc32(ids.astype("<u4")) for ids in reader.documents()]
                     columns = [pa.array(reader.docs), pa.array(reader.bounds[:-1] + start), pa.array(np.diff(reader.bounds)), pa.array(sums, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
