@@ -113,7 +113,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     models what accepted and rejected addresses look like. All others are judged by the
     models' length-normalised log-likelihood difference, ``score``. The bound is set where
     held-out ruled addresses (one fold in five by page id) are told apart best, each
-    kind counting half. Without examples of both kinds, what no rule covers is allowed. A
+    kind counting half, midway to the next lower score. Without examples of both kinds, what no rule covers is allowed. A
     null address, or one without ``://``, has an empty host and path and is judged like
     any other text.
     """
@@ -136,7 +136,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     if all(kinds.values()) and model.any(1).all():
         bounds = sorted({r.score for r in held})
         kept = [sum((1 if r.accepted else -1) * r["count"] / kinds[r.accepted] for r in held if r.score >= b) for b in bounds]
-        allow = F.round("score", 2) >= bounds[int(np.argmax(kept))]
+        best = int(np.argmax(kept))
+        allow = F.col("score") >= (bounds[best] + bounds[max(0, best - 1)]) / 2
     result = scored(judged).withColumn("verdict", F.coalesce(verdict, F.when(allow, "allow").otherwise("block")))
     return result.select("page_id", "host", "path", "rule", "verdict", "score")
 
