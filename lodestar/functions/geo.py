@@ -86,8 +86,7 @@ def convergence_components(east, north, azimuth) -> tuple[Column, Column]:
 def vincenty_km_np(lon1, lat1, lon2, lat2, max_iter: int = 200, tol: float = 1e-12) -> np.ndarray:
     """Vincenty's inverse formula on WGS84, vectorised with NumPy.
 
-    Coincident points give 0. Pairs that do not converge (nearly antipodal) fall back to
-    the great-circle distance on the mean sphere.
+    Coincident points give 0. Pairs that do not converge (nearly antipodal) give NaN.
     """
     a, f = WGS84_A, WGS84_F
     b = (1 - f) * a
@@ -128,12 +127,7 @@ def vincenty_km_np(lon1, lat1, lon2, lat2, max_iter: int = 200, tol: float = 1e-
     )
     s = b * A * (sig - d_sig) / 1000.0
     s = np.where(sin_sig == 0, 0.0, s)
-    if not done.all():
-        dphi = lat2 - lat1
-        hav = np.sin(dphi / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin(L / 2) ** 2
-        sphere = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(hav)))
-        s = np.where(done, s, sphere)
-    return s
+    return np.where(done, s, np.nan)
 
 
 @pandas_udf(DoubleType())
@@ -146,7 +140,8 @@ def _geodesic_km_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd
 
 
 def geodesic_km(lon1, lat1, lon2, lat2) -> Column:
-    """Distance in km on the WGS84 ellipsoid (Vincenty); NULL when an input is NULL."""
+    """Distance in km on the WGS84 ellipsoid (Vincenty); NULL when an input is NULL, or
+    for points so near to antipodes that the formula does not settle."""
     out = _geodesic_km_udf(col_of(lon1), col_of(lat1), col_of(lon2), col_of(lat2))
     return F.when(F.isnan(out), F.lit(None).cast("double")).otherwise(out)
 

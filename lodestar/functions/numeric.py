@@ -17,14 +17,18 @@ def finite_or_null(c) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
 
 
+#: Decimal or exponent notation. Java's own parser also takes type suffixes and hexadecimal.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_double(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:
     """Trimmed text to a finite double; empty text, listed tokens, NaN, infinities and
-    anything that does not read as a number give NULL."""
+    anything that is not in decimal or exponent notation give NULL."""
     t = F.trim(col_of(text))
     cond = t.isNull() | (t == "")
     for tok in missing_tokens:
         cond = cond | (t == tok)
-    return F.when(cond, F.lit(None).cast("double")).otherwise(finite_or_null(t.try_cast("double")))
+    return F.when(cond, F.lit(None).cast("double")).when(t.rlike(NUMBER), finite_or_null(t.try_cast("double")))
 
 
 def is_missing_text(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:

@@ -1,209 +1,121 @@
 """Exact nearest-point joins on the sphere and on the WGS84 ellipsoid.
 
-Spark has no spatial index, and a cross join of every left row with every right row
-grows with the product of the sides. Instead both sides are mapped to 3-D unit
-vectors and bucketed into cubes of side ``h`` (chord length on the unit sphere). Each
-right point is copied into the 27 cubes around its own, and every left row meets, by
-an ordinary equi-join on the cube key, only the right points of its neighbourhood.
-
-If the best candidate of a left row lies within chord ``h``, no closer point can sit
-outside the neighbourhood, so the match is proven exact. Rows without such a match
-go to the next round with a cube ``GROWTH`` times larger; once ``h >= 2`` the neighbourhood
-is the whole sphere, so every row is settled after a handful of rounds. Each round's
-remaining rows are checkpointed to the shared checkpoint folder, which cuts the
-lineage and survives lost executors. The right side is only ever replicated 27 times,
-and Spark decides (with its runtime size statistics) whether to broadcast it.
+Both sides become points on the unit sphere. The right side is sorted into a tree of
+cubes: large ones, smaller ones inside them, and at last the points. Each cube keeps the
+tight box around its points, which gives the least and the greatest distance that any of
+them can have. Every left row starts with all large cubes, drops those whose least
+distance is above the best greatest distance, and goes on with the cubes inside the others.
+
+The number of large cubes is bounded by the sphere's surface, whatever the tables hold,
+and each level is one equi-join on the cube. So a far point costs about as much as a near
+one, and no level pairs all rows with all points.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import EARTH_RADIUS_KM, ELLIPSOID_SPHERE_SLACK, geodesic_km, great_circle_km, unit_vector
 from lodestar.sources.sinks import checkpoint_root
 
-# Factor by which the cube grows between rounds.
-GROWTH = 8.0
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+#: Side of the largest cubes, and how many times smaller those of the next level are.
+LARGEST, SHRINK = 0.5, 5
+#: Points that a smallest cube holds, about.
+POINTS = 8
+AXES = "xyz"
 
 
-def _km_to_chord(d_km: float) -> float:
-    return 2.0 * math.sin(min(d_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+def _levels(right: DataFrame) -> int:
+    """Levels of cubes that the right side needs, from its number of points and their extent."""
+    r = right.agg(F.count("*").alias("n"), *[(F.max(f"_r{a}") - F.min(f"_r{a}")).alias(a) for a in AXES]).first()
+    if not r.n:
+        return 1
+    side = max(r.x, r.y, r.z) * math.sqrt(POINTS / r.n)
+    return max(1, 1 + math.ceil(math.log(LARGEST / max(side, 1e-6)) / math.log(SHRINK)))
 
 
-def _with_xyz(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
-    x, y, z = unit_vector(lon, lat)
-    return df.withColumn(f"{prefix}x", x).withColumn(f"{prefix}y", y).withColumn(f"{prefix}z", z)
+def _cube(level: int) -> Column:
+    """The cube of a right point at a level."""
+    return F.struct(*[F.floor(F.col(f"_r{a}") * (SHRINK**level / LARGEST)).alias(a) for a in AXES])
 
 
-def _cell(prefix: str, h: float):
-    return [F.floor(F.col(f"{prefix}{a}") / F.lit(h)).cast("long").alias(f"_c{a}") for a in "xyz"]
+def _bounds() -> tuple[Column, Column]:
+    """Least and greatest squared distance of a left point from the box of a cube."""
+    least, most = F.lit(0.0), F.lit(0.0)
+    for a in AXES:
+        below, above = F.col(f"_low.{a}") - F.col(f"_l{a}"), F.col(f"_l{a}") - F.col(f"_high.{a}")
+        least += F.pow(F.greatest(below, above, F.lit(0.0)), 2)
+        most += F.pow(F.greatest(F.abs(below), F.abs(above)), 2)
+    return least, most
 
 
-def _replicate(right: DataFrame, h: float, level: int | None = None) -> DataFrame:
-    """Right rows copied into the 27 cubes around their own."""
-    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in _OFFSETS])
-    base = right.select("*", *_cell("_r", h)).select("*", F.inline(offs))
-    out = base.select(
-        *[c for c in right.columns],
-        (F.col("_cx") + F.col("dx")).alias("_cx"),
-        (F.col("_cy") + F.col("dy")).alias("_cy"),
-        (F.col("_cz") + F.col("dz")).alias("_cz"),
-    )
-    if level is not None:
-        out = out.withColumn("_level", F.lit(level))
-    return out
-
-
-def start_cell_km(right: DataFrame, lon: str, lat: str) -> float:
-    """A first cube size from the right side's extent and density (one small
-    aggregate): four times the mean spacing of its points."""
-    r = right.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(lat).alias("la0"), F.max(lat).alias("la1"),
-        F.min(lon).alias("lo0"), F.max(lon).alias("lo1"),
-    ).collect()[0]
-    if not r["n"]:
-        return 100.0
-    km_per_deg = math.pi * EARTH_RADIUS_KM / 180.0
-    mid = math.radians((r["la0"] + r["la1"]) / 2)
-    area = max((r["la1"] - r["la0"]) * km_per_deg, 1.0) * max((r["lo1"] - r["lo0"]) * km_per_deg * math.cos(mid), 1.0)
-    return max(4.0 * math.sqrt(area / r["n"]), 1.0)
+def _nearest(
+    left: DataFrame, right: DataFrame, left_lon: str, left_lat: str, right_lon: str, right_lat: str,
+    right_cols: list[str], tiebreak: list[str], dist_col: str, left_key: list[str] | None, distance, slack: float,
+) -> DataFrame:
+    """The join for a distance that differs from the spherical one by less than the factor ``slack``."""
+    checkpoint_root(left.sparkSession)
+    if left_key:
+        tagged = left.withColumn("_lid", F.struct(*left_key))
+    else:
+        tagged = left.withColumn("_lid", F.monotonically_increasing_id()).checkpoint()
+    points = tagged.where(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull())
+    points = points.select("_lid", F.col(left_lon).alias("_llon"), F.col(left_lat).alias("_llat"))
+    points = points.select("*", *[v.alias(f"_l{a}") for a, v in zip(AXES, unit_vector("_llon", "_llat"))])
+    nodes = right.where(F.col(right_lon).isNotNull() & F.col(right_lat).isNotNull())
+    nodes = nodes.select(*right_cols, F.col(right_lon).alias("_rlon"), F.col(right_lat).alias("_rlat"))
+    nodes = nodes.select("*", *[v.alias(f"_r{a}") for a, v in zip(AXES, unit_vector("_rlon", "_rlat"))]).checkpoint()
+
+    levels = _levels(nodes)
+    of_row = Window.partitionBy("_lid")
+    found = points
+    for level in range(levels):
+        low = F.struct(*[F.min(f"_r{a}").alias(a) for a in AXES]).alias("_low")
+        high = F.struct(*[F.max(f"_r{a}").alias(a) for a in AXES]).alias("_high")
+        parent = _cube(level - 1) if level else F.lit(0)
+        cubes = nodes.groupBy(parent.alias("_parent"), _cube(level).alias("_cube")).agg(low, high)
+        if level:
+            found = found.withColumnRenamed("_cube", "_parent").join(cubes, "_parent")
+        else:
+            found = found.withColumn("_parent", F.lit(0)).join(cubes, "_parent")
+        least, most = _bounds()
+        found = found.withColumns({"_least": least, "_most": F.min(most).over(of_row)})
+        found = found.where(F.col("_least") <= F.col("_most") * slack**2 + 1e-15).select(*points.columns, "_cube")
+    pairs = found.join(nodes.withColumn("_cube", _cube(levels - 1)), "_cube")
+    chord = sum((F.pow(F.col(f"_l{a}") - F.col(f"_r{a}"), 2) for a in AXES), F.lit(0.0))
+    if slack > 1:
+        pairs = pairs.withColumn("_chord", chord).withColumn("_best", F.min("_chord").over(of_row))
+        pairs = pairs.where(F.col("_chord") <= F.col("_best") * slack**2 + 1e-15)
+    pairs = pairs.withColumn(dist_col, distance("_llon", "_llat", "_rlon", "_rlat")).where(F.col(dist_col).isNotNull())
+    order = [dist_col, *tiebreak, *(c for c in right_cols if c not in tiebreak)]
+    best = pairs.groupBy("_lid").agg(F.min(F.struct(*order)).alias("_best")).select("_lid", "_best.*")
+    return tagged.join(best, "_lid", "left").drop("_lid")
 
 
 def nearest_on_sphere(
-    left: DataFrame,
-    right: DataFrame,
-    left_lon: str,
-    left_lat: str,
-    right_lon: str,
-    right_lat: str,
-    right_cols: list[str],
-    tiebreak: list[str],
-    dist_col: str = "dist_km",
-    radius_km: float = EARTH_RADIUS_KM,
-    start_km: float | None = None,
-    left_key: list[str] | None = None,
+    left: DataFrame, right: DataFrame, left_lon: str, left_lat: str, right_lon: str, right_lat: str,
+    right_cols: list[str], tiebreak: list[str], dist_col: str = "dist_km", left_key: list[str] | None = None,
 ) -> DataFrame:
     """Every left row with the columns ``right_cols`` of its nearest right point by
-    great-circle distance (``dist_col``, km). Ties go to the least ``tiebreak``
-    tuple. Left rows with NULL coordinates, or an empty right side, get NULLs.
+    great-circle distance (``dist_col``, km). Ties go to the least ``tiebreak`` tuple. Left
+    rows with NULL coordinates, or an empty right side, get NULLs.
 
-    ``right_cols`` must include ``tiebreak``; right rows with NULL coordinates are
-    ignored. ``left_key`` names columns that identify a left row; without it the
-    rows are numbered and checkpointed so the numbering is stable."""
-    checkpoint_root(left.sparkSession)
-    if left_key:
-        tagged = left.withColumn("_lid", F.struct(*left_key))
-    else:
-        tagged = left.withColumn("_lid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    lid = "_lid"
-    pts = tagged.filter(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull()).select(
-        lid, F.col(left_lon).alias("_llon"), F.col(left_lat).alias("_llat")
-    )
-    pts = _with_xyz(pts, "_llon", "_llat", "_l")
-    r = right.filter(F.col(right_lon).isNotNull() & F.col(right_lat).isNotNull()).select(
-        *dict.fromkeys(right_cols + [right_lon, right_lat])
-    )
-    r = r.select(*right_cols, F.col(right_lon).alias("_rlon"), F.col(right_lat).alias("_rlat"))
-    r = _with_xyz(r, "_rlon", "_rlat", "_r")
-    h_km = start_km if start_km is not None else start_cell_km(r, "_rlon", "_rlat")
-    h = _km_to_chord(h_km)
-    settled = []
-    remaining = pts
-    order = [F.col(dist_col)] + [F.col(c) for c in tiebreak] + [F.col(c) for c in right_cols if c not in tiebreak]
-    while True:
-        final = h >= 2.0
-        cand = remaining.select("*", *_cell("_l", h)).join(_replicate(r, h), ["_cx", "_cy", "_cz"])
-        cand = cand.withColumn(dist_col, great_circle_km("_llon", "_llat", "_rlon", "_rlat", radius_km))
-        best = cand.groupBy(lid).agg(F.min(F.struct(*order)).alias("_best")).select(lid, "_best.*")
-        chord = F.lit(2.0) * F.sin(F.col(dist_col) / F.lit(2 * radius_km))
-        ok = best if final else best.filter(chord <= F.lit(h))
-        settled.append(ok)
-        if final:
-            break
-        remaining = remaining.join(ok.select(lid), lid, "left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
-        h = min(GROWTH * h, 2.0)
-    matched = settled[0]
-    for s in settled[1:]:
-        matched = matched.unionByName(s)
-    out = tagged.join(matched, lid, "left").drop(lid)
-    return out
+    ``right_cols`` must include ``tiebreak``; right rows with NULL coordinates are ignored.
+    ``left_key`` names columns that identify a left row; without it the rows are numbered
+    and checkpointed so the numbering is stable."""
+    return _nearest(left, right, left_lon, left_lat, right_lon, right_lat, right_cols, tiebreak, dist_col, left_key,
+                    lambda *p: great_circle_km(*p, EARTH_RADIUS_KM), 1.0)
 
 
 def nearest_on_ellipsoid(
-    left: DataFrame,
-    right: DataFrame,
-    left_lon: str,
-    left_lat: str,
-    right_lon: str,
-    right_lat: str,
-    right_cols: list[str],
-    tiebreak: list[str],
-    dist_col: str = "geo_km",
-    left_key: list[str] | None = None,
+    left: DataFrame, right: DataFrame, left_lon: str, left_lat: str, right_lon: str, right_lat: str,
+    right_cols: list[str], tiebreak: list[str], dist_col: str = "geo_km", left_key: list[str] | None = None,
 ) -> DataFrame:
-    """Every left row with the columns of its nearest right point on the WGS84
-    ellipsoid (Vincenty distance in km as ``dist_col``); ties to the least
-    ``tiebreak``. NULL coordinates give NULLs.
-
-    Step 1 finds the best great-circle distance d0 exactly (``nearest_on_sphere``).
-    Because ellipsoidal and spherical distances differ by less than the factor
-    ``ELLIPSOID_SPHERE_SLACK``, the ellipsoidal winner lies within that factor of d0.
-    Step 2 gathers those candidates with one cube join: each left row uses the cube
-    size level just large enough for its own radius, and the right side is
-    replicated once per level. Only the candidates are measured with Vincenty's
-    formula (an Arrow-batched pandas UDF)."""
-    checkpoint_root(left.sparkSession)
-    lid = "_lid2"
-    if left_key:
-        tagged = left.withColumn(lid, F.struct(*left_key))
-    else:
-        tagged = left.withColumn(lid, F.monotonically_increasing_id()).checkpoint(eager=True)
-    pts = tagged.filter(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull()).select(
-        lid, F.col(left_lon).alias("_qlon"), F.col(left_lat).alias("_qlat")
-    )
-    r = right.filter(F.col(right_lon).isNotNull() & F.col(right_lat).isNotNull()).select(
-        *dict.fromkeys(right_cols + [right_lon, right_lat])
-    )
-    r = r.select(*right_cols, F.col(right_lon).alias("_rlon"), F.col(right_lat).alias("_rlat"))
-    sph = nearest_on_sphere(pts, r.select("_rlon", "_rlat"), "_qlon", "_qlat", "_rlon", "_rlat", [], [], dist_col="_d0",
-                            left_key=[lid])
-    base_km = start_cell_km(r, "_rlon", "_rlat")
-    levels = []
-    h = _km_to_chord(base_km)
-    while True:
-        levels.append(h)
-        if h >= 2.0:
-            break
-        h = min(GROWTH * h, 2.0)
-    radius = F.lit(2.0) * F.sin(F.least(F.col("_d0") * ELLIPSOID_SPHERE_SLACK / F.lit(2 * EARTH_RADIUS_KM), F.lit(math.pi / 2)))
-    level_expr = F.lit(len(levels) - 1)
-    for i in reversed(range(len(levels))):
-        level_expr = F.when(radius <= F.lit(levels[i]), F.lit(i)).otherwise(level_expr)
-    q = _with_xyz(sph.filter(F.col("_d0").isNotNull()), "_qlon", "_qlat", "_l").withColumn("_level", level_expr)
-    rx = _with_xyz(r, "_rlon", "_rlat", "_r")
-    reps = None
-    for i, hl in enumerate(levels):
-        rep = _replicate(rx, hl, level=i)
-        reps = rep if reps is None else reps.unionByName(rep)
-    cell_cols = []
-    for a in "xyz":
-        expr = None
-        for i, hl in enumerate(levels):
-            e = F.floor(F.col(f"_l{a}") / F.lit(hl)).cast("long")
-            expr = F.when(F.col("_level") == i, e) if expr is None else expr.when(F.col("_level") == i, e)
-        cell_cols.append(expr.alias(f"_c{a}"))
-    cand = q.select("*", *cell_cols).join(reps, ["_level", "_cx", "_cy", "_cz"])
-    cand = cand.filter(
-        great_circle_km("_qlon", "_qlat", "_rlon", "_rlat") <= F.col("_d0") * ELLIPSOID_SPHERE_SLACK + F.lit(1e-6)
-    )
-    cand = cand.withColumn(dist_col, geodesic_km("_qlon", "_qlat", "_rlon", "_rlat"))
-    order = [F.col(dist_col)] + [F.col(c) for c in tiebreak] + [F.col(c) for c in right_cols if c not in tiebreak]
-    best = cand.groupBy(lid).agg(F.min(F.struct(*order)).alias("_best")).select(lid, "_best.*")
-    return tagged.join(best, lid, "left").drop(lid)
+    """The same by distance on the WGS84 ellipsoid. It differs from the spherical distance by
+    less than the factor ``ELLIPSOID_SPHERE_SLACK``, so only points that near to the best
+    spherical match are measured with Vincenty's formula (an Arrow-batched pandas UDF)."""
+    return _nearest(left, right, left_lon, left_lat, right_lon, right_lat, right_cols, tiebreak, dist_col, left_key,
+                    geodesic_km, ELLIPSOID_SPHERE_SLACK)

@@ -4,8 +4,7 @@ Spark's ``regr_*`` aggregates give, per group and in one pass with map-side part
 aggregation, the centred sums Sxx, Syy, Sxy and the count. The fit follows in closed
 form as column arithmetic. Only the p-value needs the Student t distribution, which
 Spark lacks: it is computed by an Arrow-batched pandas UDF on the aggregated rows
-(one row per group), from the regularised incomplete beta function evaluated by its
-continued fraction (Numerical Recipes, section 6.4).
+(one row per group), from the regularised incomplete beta function.
 """
 
 from __future__ import annotations
@@ -20,59 +19,48 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 300, eps: float = 3e-16) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or np.isnan(t) or np.isnan(df) or df <= 0:
-        return float("nan")
-    if np.isinf(t):
-        return 0.0
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+#: Levels of the continued fraction; it settles after about the root of the degrees of freedom.
+LEVELS = 40
+
+
+def _fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Continued fraction of the incomplete beta function (DLMF 8.17.22), from its last level up."""
+    value = np.ones_like(x)
+    for k in range(LEVELS + 4 * int(np.sqrt(np.max(a + b, initial=1.0))), 0, -1):
+        m = k // 2
+        if k % 2:
+            step = -(a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            step = m * (b - m) / ((a + 2 * m - 1) * (a + 2 * m))
+        value = 1 + step * x / value
+    return 1 / value
+
+
+def t_two_sided_p(t, df) -> np.ndarray:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom, for whole arrays.
+
+    This is the regularised incomplete beta function of df / (df + t^2) with parameters
+    df/2 and 1/2. The fraction converges fast below the mean; above it, the complement is
+    used. NaN, or no degree of freedom, gives NaN.
+    """
+    t, df = np.broadcast_arrays(np.asarray(t, float), np.asarray(df, float))
+    result = np.where(np.isnan(t) | ~(df > 0), np.nan, np.where(np.isinf(t), 0.0, 1.0))
+    known = np.isfinite(t) & (df > 0) & (t != 0)
+    a, square = df[known] / 2, t[known] ** 2
+    x, rest = 2 * a / (2 * a + square), square / (2 * a + square)
+    log_beta = np.array([math.lgamma(v) + math.lgamma(0.5) - math.lgamma(v + 0.5) for v in a])
+    front = np.exp(a * np.log(x) + 0.5 * np.log(rest) - log_beta)
+    half, low = np.full_like(a, 0.5), x < (a + 1) / (a + 2.5)
+    p = np.empty_like(a)
+    p[low] = front[low] / a[low] * _fraction(a[low], half[low], x[low])
+    p[~low] = 1 - 2 * front[~low] * _fraction(half[~low], a[~low], rest[~low])
+    result[known] = p
+    return result
 
 
 @pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([t_two_sided_p(a, b) if pd.notna(a) and pd.notna(b) else np.nan for a, b in zip(t, df)], index=t.index)
+    return pd.Series(t_two_sided_p(t.to_numpy(float), df.to_numpy(float)), index=t.index)
 
 
 def t_test_p(t, df) -> Column:

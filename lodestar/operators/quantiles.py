@@ -47,13 +47,13 @@ def rank_within_groups(long_df: DataFrame, group_col: str, value_col: str) -> Da
 
 
 def describe_long(long_df: DataFrame, group_col: str, value_col: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
-    """Per group over non-NULL values: n, mean, sample std (NULL if n < 2), min,
+    """Per group over non-NULL values (a group without any keeps its row, with n 0): n, mean, sample std (NULL if n < 2), min,
     quantiles by linear interpolation at position p * (n - 1), and max.
 
     Output columns: group, n, mean, std, min, q25, q50, q75, max (names from ``probs``)."""
     vals = long_df.filter(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias(value_col))
-    moments = vals.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n"),
+    moments = long_df.select(group_col, F.col(value_col).cast("double").alias(value_col)).groupBy(group_col).agg(
+        F.count(value_col).alias("n"),
         F.avg(value_col).alias("mean"),
         F.stddev_samp(value_col).alias("std"),
         F.min(value_col).alias("min"),

@@ -8,13 +8,11 @@ task, and a delivery split across files or batches assembles the same way.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import parse_double
-from lodestar.sources.sinks import path_exists, work_path, write_table
+from lodestar.sources.sinks import current_version, work_path, write_tables
 from lodestar.sources.tables import read_table
 
 LINES_PER_RECORD = 5
@@ -111,11 +109,6 @@ def upsert_events(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_event(merged)
 
 
-def _tables_dir(spark: SparkSession, base_dir: str, name: str) -> str:
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return work_path(spark, "catalog", tag, name)
-
-
 def catalog_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed complete records (lazy)."""
     return split_records(read_table(spark, base_dir, "catalog_lines"))[0]
@@ -129,10 +122,9 @@ def latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_focal_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: parse the catalog, write the incomplete-record report and the parsed
     event table, and return the written event table."""
-    out = out_dir or _tables_dir(spark, base_dir, "parsed")
+    out = out_dir or work_path(spark, base_dir, "catalog")
     complete, incomplete = split_records(read_table(spark, base_dir, "catalog_lines"))
-    write_table(incomplete, f"{out}/incomplete_records")
-    return spark.read.parquet(write_table(complete, f"{out}/events"))
+    return write_tables({"incomplete_records": incomplete, "events": complete}, out)["events"]
 
 
 def catalog_incomplete_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,10 +135,11 @@ def catalog_incomplete_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def catalog_latest_events(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Job: upsert this catalog into the current event table by event_id (later
     files replace earlier solutions) and return the table."""
-    path = table_path or _tables_dir(spark, base_dir, "current_events")
-    current = spark.read.parquet(path) if path_exists(spark, path) else None
+    path = table_path or work_path(spark, base_dir, "current_events")
+    version = current_version(spark, path)
+    current = spark.read.parquet(f"{version}/events") if version else None
     merged = upsert_events(current, catalog_events(spark, base_dir))
-    return spark.read.parquet(write_table(merged, path))
+    return write_tables({"events": merged}, path)["events"]
 
 
 def thrust_of(latest: DataFrame, lon=(135.0, 155.0), lat=(38.0, 48.0), rake=(70.0, 110.0), max_depth=50.0) -> DataFrame:

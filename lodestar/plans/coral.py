@@ -10,13 +10,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.numeric import col_of, finite_or_null, round_half_away
+from lodestar.functions.numeric import col_of, round_half_away
 from lodestar.operators.nmds import hash_uniform, landmark_configuration, nmds, place_against_landmarks, principal_axes
 from lodestar.operators.ols import grouped_ols
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
 from lodestar.operators.quantiles import describe_long, rank_within_groups
 from lodestar.operators.reshape import join_null_safe, melt, unique_by_key
-from lodestar.sources.sinks import work_path, write_table
+from lodestar.sources.sinks import work_path, write_tables
 from lodestar.sources.tables import read_table
 
 # Columns of the sample table, in order.
@@ -50,7 +50,7 @@ def ingest_split(raw: DataFrame):
         elif c == "pCO2_groups":
             cols.append(F.lower(F.trim(F.col(c))).alias(c))
         else:
-            cols.append(finite_or_null(F.col(c).cast("double")).alias(c))
+            cols.append(F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias(c))
     t = raw.select(*cols)
     split = unique_by_key(t, ["sample_id"])
     return split.kept, split.quarantined
@@ -63,10 +63,9 @@ def samples_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def coral_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: clean the samples, write the quarantined rows and the sample table, and
     return the written samples."""
-    out = out_dir or work_path(spark, "coral")
+    out = out_dir or work_path(spark, base_dir, "coral")
     kept, bad = ingest_split(read_table(spark, base_dir, "coral_samples"))
-    write_table(bad, f"{out}/quarantine")
-    return spark.read.parquet(write_table(kept, f"{out}/samples"))
+    return write_tables({"quarantine": bad, "samples": kept}, out)["samples"]
 
 
 def long_ratios(samples: DataFrame, keep: list[str]) -> DataFrame:
@@ -137,8 +136,10 @@ def community_of(samples: DataFrame) -> DataFrame:
 
 
 def coral_community_transform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven ratios of each complete sample on the ordination scale."""
-    return community_of(samples_of(spark, base_dir))
+    """Job: write the samples with a negative ratio to a quarantine table, and the seven
+    ratios of each other complete sample on the ordination scale; return the latter."""
+    good, bad = community_split(samples_of(spark, base_dir))
+    return write_tables({"quarantine": bad, "features": good}, work_path(spark, base_dir, "community"))["features"]
 
 
 def bray_curtis(a, b, dim: int = len(RATIOS)):

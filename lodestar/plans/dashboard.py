@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.reshape import null_safe_join_cond
 from lodestar.plans import panel as P
-from lodestar.sources.sinks import checkpoint_root, work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_tables
 
 # Relationship keys between the hub (the indicator panel) and each view.
 RELATIONSHIPS = {
@@ -50,14 +50,13 @@ def dashboard_tables(spark: SparkSession, base_dir: str, materialize: bool = Fal
 
 
 def dashboard_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Job: write the five dashboard tables (each replaced atomically on rerun) and
+    """Job: write the five dashboard tables (all replaced in one step on rerun) and
     return one row per table with the number of rows written, counted from the
     written files."""
-    out = out_dir or work_path(spark, "dashboard")
+    out = out_dir or work_path(spark, base_dir, "dashboard")
     counts = None
-    for name, df in dashboard_tables(spark, base_dir).items():
-        path = write_table(df, f"{out}/{name}")
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    for name, df in write_tables(dashboard_tables(spark, base_dir, materialize=True), out).items():
+        c = df.agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
         c = c.select(F.lit(name).alias("table_name"), "n_rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

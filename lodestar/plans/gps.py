@@ -12,7 +12,7 @@ from lodestar.functions.numeric import decimal_year_to_date, parse_double, wrap_
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.operators.reshape import melt, unique_by_key
 from lodestar.plans.slip import attach_strike, plates_for_join, slab_strike_clean, trench_nodes
-from lodestar.sources.sinks import checkpoint_root, work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_tables
 from lodestar.sources.tables import read_table
 
 # Field names of a velocity line, in order.
@@ -83,10 +83,9 @@ def stations_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def gps_velocity_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: parse the velocity file, write the quarantined lines and the station
     velocity table, and return the written table."""
-    out = out_dir or work_path(spark, "gps")
+    out = out_dir or work_path(spark, base_dir, "gps")
     stations, quarantine = ingest_split(read_table(spark, base_dir, "gps_lines"))
-    write_table(quarantine, f"{out}/quarantine")
-    return spark.read.parquet(write_table(stations, f"{out}/stations"))
+    return write_tables({"quarantine": quarantine, "stations": stations}, out)["stations"]
 
 
 def station_speed_azimuth(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from lodestar.operators.reshape import (
     unique_by_key,
 )
 from lodestar.operators.window import directional_rank, period_change
-from lodestar.sources.sinks import checkpoint_root, work_path, write_csv, write_table
+from lodestar.sources.sinks import checkpoint_root, publish, work_path, write_csv, write_tables, write_version
 from lodestar.sources.tables import read_table
 
 YEARS = list(range(2011, 2021))
@@ -139,22 +139,20 @@ def clean_indicator_panel(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Job: clean the wide indicator export, write the panel as a Parquet table and
     a headered CSV copy (NULL written as ``NULL``), write the quarantined rows, and
     return the written panel."""
-    out = out_dir or work_path(spark, "panel")
+    out = out_dir or work_path(spark, base_dir, "indicator_panel")
     split = clean_wide_panel(read_table(spark, base_dir, "indicator_wide"), INDICATOR_SERIES_NAMES, True)
-    write_table(split.quarantined, f"{out}/indicator_quarantine")
-    panel_path = write_table(split.kept, f"{out}/indicator_panel")
-    panel = spark.read.parquet(panel_path)
-    write_csv(panel, f"{out}/indicator_panel_csv")
-    return panel
+    version, written = write_version({"quarantine": split.quarantined, "panel": split.kept}, out)
+    write_csv(written["panel"], f"{out}/{version}/panel_csv")
+    publish(spark, out, version)
+    return written["panel"]
 
 
 def clean_gdp_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: clean the wide GDP export, write the long GDP panel and the quarantined
     rows, and return the written panel."""
-    out = out_dir or work_path(spark, "panel")
+    out = out_dir or work_path(spark, base_dir, "gdp_panel")
     split = clean_wide_panel(read_table(spark, base_dir, "gdp_wide"), GDP_SERIES_NAMES, False)
-    write_table(split.quarantined, f"{out}/gdp_quarantine")
-    return spark.read.parquet(write_table(split.kept, f"{out}/gdp_panel"))
+    return write_tables({"quarantine": split.quarantined, "panel": split.kept}, out)["panel"]
 
 
 # --------------------------------------------------------------------------- star schema
@@ -185,14 +183,14 @@ def indicator_series_goals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_indicator_star(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Job: write dim_country, dim_series and the fact table, check the keys, and
-    return the written fact table. Raises ``ValueError`` when a fact key repeats or
+    """Job: write dim_country, dim_series and the fact table, check the keys, publish
+    the three together and return the fact table. Raises, and publishes nothing, with a ``ValueError`` when a fact key repeats or
     a fact code has no dimension row."""
-    out = out_dir or work_path(spark, "star")
-    star = star_schema(indicator_panel(spark, base_dir))
-    dc = spark.read.parquet(write_table(star.dim_country, f"{out}/dim_country"))
-    ds = spark.read.parquet(write_table(star.dim_series, f"{out}/dim_series"))
-    fact = spark.read.parquet(write_table(star.fact, f"{out}/fact"))
+    out = out_dir or work_path(spark, base_dir, "star")
+    checkpoint_root(spark)
+    star = star_schema(indicator_panel(spark, base_dir).checkpoint())
+    version, written = write_version({"dim_country": star.dim_country, "dim_series": star.dim_series, "fact": star.fact}, out)
+    dc, ds, fact = written.values()
     problems = (
         fact.groupBy("country_code", "series_code", "year").count().filter("count > 1").select(F.lit("repeated key").alias("p"))
         .unionByName(
@@ -208,6 +206,7 @@ def build_indicator_star(spark: SparkSession, base_dir: str, out_dir: str | None
     )
     if problems:
         raise ValueError(f"star schema check failed: {problems[0]['p']}")
+    publish(spark, out, version)
     return fact
 
 

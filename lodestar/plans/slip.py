@@ -16,7 +16,7 @@ from lodestar.functions.geo import signed_azimuth, slip_vector
 from lodestar.functions.numeric import finite_or_null, grid_key, snap, wrap_360, wrap_strike
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.plans.catalog import latest_events, thrust_of
-from lodestar.sources.sinks import checkpoint_root, work_path, write_table
+from lodestar.sources.sinks import checkpoint_root, work_path, write_tables
 from lodestar.sources.tables import read_table
 
 # Shallowest slab depth (km, negative down) that still counts as the trench.
@@ -189,8 +189,8 @@ def obliquity_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def slip_obliquity(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Job: the whole slip-obliquity table from the raw catalog, grids and plate
     points, written as a table and returned."""
-    path = out_path or work_path(spark, "slip", "obliquity")
-    return spark.read.parquet(write_table(obliquity_table(spark, base_dir), path))
+    path = out_path or work_path(spark, base_dir, "obliquity")
+    return write_tables({"obliquity": obliquity_table(spark, base_dir)}, path)["obliquity"]
 
 
 def partitioned_of(obl: DataFrame) -> DataFrame:

@@ -1,39 +1,36 @@
-"""Writers: Parquet tables replaced atomically, CSV copies, and the shared work folder."""
+"""Writers: versioned Parquet tables, CSV copies, and the shared work folder."""
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+POINTER = "CURRENT"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    The cluster's setting is always used when present. Only a local session without
-    the setting (tests, laptops) gets a fresh private folder, which is then recorded
-    in the session so that ``DataFrame.checkpoint`` uses the same place.
+    It is the same in every session. Without the setting, a folder in the warehouse,
+    which a cluster shares as well, takes its place.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="lodestar-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def work_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Where a job keeps what it derives from the tables in ``base_dir``; each input has its own place."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([checkpoint_root(spark), "lodestar", tag, *parts])
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jpath.getFileSystem(conf), jpath
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -41,50 +38,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version atomically.
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the version last published at ``path``."""
+    if not path_exists(spark, f"{path}/{POINTER}"):
+        return None
+    return f"{path}/{spark.read.text(f'{path}/{POINTER}').first()[0]}"
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version``, a folder's name below ``path``, the current one in one atomic step."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, pointer = _hadoop_fs(spark, f"{path}/{POINTER}")
+    draft = hadoop.Path(f"{path}/{POINTER}-{version}")
+    out = fs.create(draft)
+    out.write(bytearray(version.encode()))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), fs.makeQualified(pointer), options)
+
+
+def write_version(tables: dict[str, DataFrame], path: str) -> tuple[str, dict[str, DataFrame]]:
+    """Write tables side by side into a new version folder, without publishing it.
 
-    The rows are first written to a sibling staging folder; only after the write has
-    succeeded is the old folder moved aside and the new one renamed into place, so a
-    reader never sees a half-written table and a failed rerun leaves the old one intact.
-    Returns ``path``.
+    Returns the version's name and the written tables. Earlier versions stay, so
+    DataFrames that read them go on working.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, target = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__retired_{uuid.uuid4().hex}")
-        fs.rename(target, retired)
-    if not fs.rename(staged, target):
-        if retired is not None:
-            fs.rename(retired, target)
-        raise RuntimeError(f"could not move the new table into {path}")
-    if retired is not None:
-        # The retired copy was moved aside by this call, so it is ours to remove.
-        fs.delete(retired, True)
-    return path
+    version = uuid.uuid4().hex
+    written = {}
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{version}/{name}")
+        written[name] = df.sparkSession.read.parquet(f"{path}/{version}/{name}")
+    return version, written
+
+
+def write_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write tables as the new current version at ``path``: readers see all of them change at once."""
+    version, written = write_version(tables, path)
+    publish(next(iter(tables.values())).sparkSession, path, version)
+    return written
 
 
 def write_csv(df: DataFrame, path: str, null_token: str = "NULL") -> str:
     """Write ``df`` as headered CSV files at ``path`` with NULL written as ``null_token``."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", null_token)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    df.write.mode("overwrite").option("header", True).option("nullValue", null_token).option("emptyValue", "").csv(path)
     return path
-
-
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder for tables a job writes."""
-    return "/".join([checkpoint_root(spark), "lodestar", *parts])
-
