@@ -6,12 +6,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import col_of, round_half_away
-from lodestar.operators.nmds import hash_uniform, landmark_configuration, nmds, place_against_landmarks, principal_axes
+from lodestar.operators.nmds import place, scale_landmarks
 from lodestar.operators.ols import grouped_ols
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
 from lodestar.operators.quantiles import describe_long, rank_within_groups
@@ -188,74 +189,29 @@ def coral_bray_curtis_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return bray_curtis_pairs_of(community_of(samples_of(spark, base_dir)))
 
 
-def coral_nonmetric_scaling(spark: SparkSession, base_dir: str, n_iter: int = 5) -> DataFrame:
-    """Non-metric MDS of all Bray-Curtis pairs into two axes (sample_id, NMDS1, NMDS2,
-    stress). The landmark ordination gives the starting configuration; a few
-    distributed SMACOF steps over every pair then refine it against all
-    dissimilarities."""
-    community = community_of(samples_of(spark, base_dir)).filter(F.col("features").isNotNull())
-    start = landmark_ordination(community).select(F.col("sample_id").alias("id"), F.col("NMDS1").alias("x1"), F.col("NMDS2").alias("x2"))
-    pairs = bray_curtis_pairs_of(community).select(
-        F.col("sample_a").alias("i"), F.col("sample_b").alias("j"), F.col("dissimilarity").alias("delta")
-    )
-    fit = nmds(pairs, community.select(F.col("sample_id").alias("id")), n_iter=n_iter, seed=NMDS_SEED, init=start)
-    return fit.coords.select(F.col("id").alias("sample_id"), "NMDS1", "NMDS2", F.lit(fit.stress).alias("stress"))
+def landmark_ordination(community: DataFrame, m: int = LANDMARKS, seed: int = NMDS_SEED) -> DataFrame:
+    """Two axes for any number of samples: ``m`` landmark samples, chosen by a seeded hash,
+    are scaled among themselves, and every sample finds its place from its dissimilarities
+    to them. ``landmark_stress`` is the stress of the landmarks' fit."""
+    items = community.filter(F.col("features").isNotNull())
+    chosen = items.orderBy(F.xxhash64(F.lit(seed), "sample_id"), "sample_id").limit(m).select("features").collect()
+    landmarks = np.array([r.features for r in chosen]).reshape(-1, len(RATIOS))
+    fit = scale_landmarks(landmarks, seed) if len(landmarks) else None
 
+    def find_places(batches):
+        for rows in batches:
+            points = place(np.stack(rows["features"]), landmarks, fit) if len(rows) else np.empty((0, 2))
+            yield rows.drop(columns="features").assign(NMDS1=points[:, 0], NMDS2=points[:, 1], landmark_stress=fit.stress)
 
-def landmark_ordination(community: DataFrame, m: int = LANDMARKS, place_iter: int = 10) -> DataFrame:
-    """Approximate NMDS for any number of samples: an NMDS of ``m`` landmark samples
-    (chosen by a seeded hash, so reproducible; fitted in one task because m is
-    bounded) and every other sample placed against the landmarks from its n x m
-    dissimilarities by distributed majorisation steps."""
-    items = community.filter(F.col("features").isNotNull()).select("sample_id", "features")
-    ranked = items.withColumn("_h", hash_uniform(F.col("sample_id"), NMDS_SEED))
-    landmarks = ranked.orderBy("_h", "sample_id").limit(m).select("sample_id", "features").checkpoint(eager=True)
-    lpairs = all_pairs(landmarks, "sample_id", 1).select(
-        F.col("a_sample_id").alias("i"), F.col("b_sample_id").alias("j"),
-        bray_curtis(F.col("a_features"), F.col("b_features")).alias("delta"),
-    )
-    conf = landmark_configuration(lpairs, seed=NMDS_SEED).checkpoint(eager=True)
-    raw = conf.filter(F.col("kind") == "coord").select("id", "x1", "x2")
-    rotated = principal_axes(raw)
-    lcoords = rotated.select(F.col("id").alias("lid"), F.col("NMDS1").alias("l1"), F.col("NMDS2").alias("l2")).checkpoint(eager=True)
-    # The fitted monotone map from dissimilarity to distance, as a Spark ML model
-    # (an isotonic fit of already monotone points reproduces them).
-    fmap = conf.filter(F.col("kind") == "map").select("delta", F.col("dhat").alias("d"))
-    model = IsotonicRegression(featuresCol="delta", labelCol="d", predictionCol="dhat").fit(fmap)
-    others = items.join(landmarks.select("sample_id"), "sample_id", "left_anti")
-    # The m landmarks (m bounded by the parameter) travel as array literals, so every
-    # other sample meets all landmarks through a Generate, without any join.
-    lrows = landmarks.collect()
-    lids = F.lit([r["sample_id"] for r in lrows])
-    lfeats = F.lit([[float(v) for v in r["features"]] for r in lrows])
-    opairs = others.select(
-        "sample_id", "features", F.inline(F.arrays_zip(lids.alias("lid"), lfeats.alias("lfeat")))
-    ).select(
-        F.col("sample_id").alias("id"), "lid", bray_curtis(F.col("features"), F.col("lfeat")).alias("delta")
-    ).filter(F.col("delta").isNotNull())
-    placed = place_against_landmarks(opairs, lcoords, model, n_iter=place_iter)
-    stress = conf.select(F.first("stress").alias("landmark_stress"))
-    out = placed.select(F.col("id").alias("sample_id"), F.col("x1").alias("NMDS1"), F.col("x2").alias("NMDS2")).unionByName(
-        lcoords.select(F.col("lid").alias("sample_id"), F.col("l1").alias("NMDS1"), F.col("l2").alias("NMDS2"))
-    )
-    return out.withColumn("landmark_stress", F.lit(stress.first()["landmark_stress"]))
+    return items.select("sample_id", "species", "pCO2_groups", "features").mapInPandas(
+        find_places, "sample_id string, species string, pCO2_groups string, NMDS1 double, NMDS2 double, landmark_stress double")
 
 
 def coral_landmark_nmds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landmark NMDS: two axes for every complete sample."""
+    """Landmark ordination of every complete sample, with species and pCO2 group."""
     return landmark_ordination(community_of(samples_of(spark, base_dir)))
 
 
-def coral_ordination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole ordination job: complete samples to two NMDS axes (landmark method, so it
-    scales) with species and pCO2 group labels."""
-    community = community_of(samples_of(spark, base_dir))
-    coords = landmark_ordination(community)
-    return coords.join(community.select("sample_id", "species", "pCO2_groups"), "sample_id").select(
-        "sample_id", "NMDS1", "NMDS2", "species", "pCO2_groups"
-    )
-
-
 def shepard_of(pairs: DataFrame, community: DataFrame) -> DataFrame:
     """Shepard diagnostics of the stand-in configuration (first two transformed
     values) against the dissimilarities: n_pairs, stress, fit_nonmetric, fit_linear."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import assert_same_rows, data_dir
-from lodestar.operators.nmds import _pava
+from lodestar.operators.nmds import isotonic, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_two_sided_p
 from lodestar.plans import coral as K
 
@@ -69,9 +69,9 @@ def test_bray_curtis_example(spark):
     assert len(got) == 6
 
 
-def test_pava():
-    assert list(_pava(np.array([1.0, 3.0, 2.0, 4.0]))) == [1.0, 2.5, 2.5, 4.0]
-    assert list(_pava(np.array([3.0, 2.0, 1.0]))) == [2.0, 2.0, 2.0]
+def testisotonic():
+    assert list(isotonic(np.array([1.0, 3.0, 2.0, 4.0]))) == [1.0, 2.5, 2.5, 4.0]
+    assert list(isotonic(np.array([3.0, 2.0, 1.0]))) == [2.0, 2.0, 2.0]
 
 
 def test_shepard_matches_numpy(spark):
@@ -88,7 +88,7 @@ def test_shepard_matches_numpy(spark):
             rows.append((np.abs(x - y).sum() / den, float(np.hypot(x[0] - y[0], x[1] - y[1]))))
     rows.sort()
     d = np.array([r[1] for r in rows])
-    h = _pava(d)
+    h = isotonic(d)
     stress = np.sqrt(((d - h) ** 2).sum() / (d ** 2).sum())
     got = K.coral_shepard_fit(spark, base).first()
     assert got.n_pairs == len(rows)
@@ -120,7 +120,35 @@ def test_genus_pca_matches_numpy(spark, small_dir):
 
 def test_landmark_ordination_covers_samples(spark):
     base = data_dir("sf0.001")
-    out = K.coral_ordination(spark, base).collect()
+    out = K.coral_landmark_nmds(spark, base).collect()
     com = K.coral_community_transform(spark, base).filter("features IS NOT NULL").count()
     assert len(out) == com
     assert len({r.sample_id for r in out}) == com
+
+
+def test_planted_layout_is_found():
+    """Points of a known plane, seen from 24 directions: then Bray-Curtis dissimilarity follows their distance."""
+    plane = np.random.default_rng(4).uniform(0, 1, (80, 2))
+    angles = np.arange(24) * np.pi / 24
+    seen = plane @ [np.cos(angles), np.sin(angles)]
+    features = np.hstack([2 + seen, 2 - seen])
+    fit = scale_landmarks(features[:50], 1)
+    assert fit.stress < 0.01
+    points = place(features, features[:50], fit)
+    true = np.hypot(*(plane[:, None] - plane[None]).transpose(2, 0, 1))[np.triu_indices(80, 1)]
+    found = np.hypot(*(points[:, None] - points[None]).transpose(2, 0, 1))[np.triu_indices(80, 1)]
+    assert np.corrcoef(true, found)[0, 1] > 0.999
+
+
+def test_element_without_values_keeps_its_row_and_infinity_stays(spark):
+    from lodestar.operators.quantiles import describe_long
+
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
+    got = {r.g: (r.n, r["mean"], r.q50) for r in describe_long(rows, "g", "v").collect()}
+    assert got == {"a": (2, 2.0, 2.0), "b": (0, None, None)}
+
+
+def test_t_values_of_published_tables():
+    """Two-sided 5% and 1% points of Student's t."""
+    assert t_two_sided_p([12.706, 2.571, 2.228, 1.984], [1, 5, 10, 100]) == pytest.approx([0.05] * 4, abs=3e-5)
+    assert t_two_sided_p([63.657, 3.169], [1, 10]) == pytest.approx([0.01] * 2, abs=3e-6)
