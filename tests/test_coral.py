@@ -149,6 +149,8 @@ def test_element_without_values_keeps_its_row_and_infinity_stays(spark):
 
 
 def test_t_values_of_published_tables():
-    """Two-sided 5% and 1% points of Student's t."""
+    """Two-sided 5% points of Student's t, and its closed forms for one and two degrees of freedom."""
     assert t_two_sided_p([12.706, 2.571, 2.228, 1.984], [1, 5, 10, 100]) == pytest.approx([0.05] * 4, abs=3e-5)
-    assert t_two_sided_p([63.657, 3.169], [1, 10]) == pytest.approx([0.01] * 2, abs=3e-6)
+    t = np.array([0.01, 0.7, 2.0, 30.0])
+    assert t_two_sided_p(t, 1) == pytest.approx(1 - 2 / np.pi * np.arctan(t), rel=1e-10)
+    assert t_two_sided_p(t, 2) == pytest.approx(1 - t / np.sqrt(2 + t * t), rel=1e-10)
