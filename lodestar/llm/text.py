@@ -99,7 +99,7 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data, bounds - bounds[0])
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in one piece have about ``size`` bytes (or are a single text)."""
     for batch in batches:
         ends = texts_of(batch.column(column)).bounds[1:]

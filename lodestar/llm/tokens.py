@@ -9,7 +9,7 @@ from itertools import batched
 import numpy as np
 
 #: Most words that a worker remembers; then it starts afresh. Bounds memory only.
-REMEMBERED = 900_000
+REMEMBERED = 700_000
 WORD_END = "</w>"
 #: May follow a word without changing its ids. An apostrophe is left out: it can start a token such as 's.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
