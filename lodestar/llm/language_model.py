@@ -37,39 +37,54 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    data = values.tobytes()
+    """Compressed numbers, their first bytes side by side, then their second ones, and so on."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), kind) if size else np.empty(0, kind)
+    if not size:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
     """Texts as word numbers, a row for each block of documents."""
 
+    def block(ids: list, sizes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        common_first = np.argsort(-counts, kind="stable")
+        words, counts, rank = words[common_first], counts[common_first], np.empty(len(words), np.uint32)
+        rank[common_first] = np.arange(len(words))
+        held = np.array([i is None or zlib.crc32(str(i).encode()) % FOLDS == 0 for i in ids])
+        hot = counts >= len(tokens) * HOT_SHARE / 2
+        return pa.RecordBatch.from_pylist([{
+            "block": uuid.uuid4().hex, "doc_id": ids, "held_out": held.tolist(),
+            "sizes": _pack(sizes), "words": _pack(words), "tokens": _pack(rank[tokens]),
+            "n": len(tokens), "train_tokens": int(sizes[~held].sum()), "train_docs": int((~held).sum()),
+            "hot": [{"word": w, "n": n} for w, n in zip(words[hot].view(np.int64).tolist(), counts[hot].tolist())],
+        }], schema)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", BLOCK_BYTES):
-            ids = batch.column("doc_id")
+        ids, parts, held_bytes = [], [], 0
+        for batch in pieces(batches, "text"):
             texts = texts_of(batch.column("text")).lowered()
             starts, ends, owner = texts.words()
             sizes = np.bincount(owner, minlength=len(texts)) + 1
-            after = np.cumsum(sizes)
-            hashes = np.full(after[-1], END)
+            hashes = np.full(sizes.sum(), END)
             inner = np.ones(len(hashes), bool)
-            inner[after - 1] = False
+            inner[np.cumsum(sizes) - 1] = False
             hashes[inner] = span_hashes(texts.data, starts, ends)
-            words, tokens = np.unique(hashes, return_inverse=True)
-            held = np.array([i is None or zlib.crc32(str(i).encode()) % FOLDS == 0 for i in ids.to_pylist()])
-            counts = np.bincount(tokens)
-            hot = np.flatnonzero(counts >= len(tokens) * HOT_SHARE / 2)
-            yield pa.RecordBatch.from_pylist([{
-                "block": uuid.uuid4().hex, "doc_id": ids.to_pylist(), "held_out": held.tolist(),
-                "sizes": _pack(sizes), "words": _pack(words), "tokens": _pack(tokens.astype(np.uint32)),
-                "n": len(tokens), "train_tokens": int(sizes[~held].sum()), "train_docs": int((~held).sum()),
-                "hot": [{"word": w, "n": n} for w, n in zip(words[hot].view(np.int64).tolist(), counts[hot].tolist())],
-            }], schema)
+            ids += batch.column("doc_id").to_pylist()
+            parts.append((sizes, hashes))
+            held_bytes += len(texts.data)
+            if held_bytes >= BLOCK_BYTES:
+                yield block(ids, *map(np.concatenate, zip(*parts)))
+                ids, parts, held_bytes = [], [], 0
+        if parts:
+            yield block(ids, *map(np.concatenate, zip(*parts)))
 
     schema = pa.schema([
         ("block", pa.string()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.binary()),
@@ -85,7 +100,7 @@ def read_blocks(docs: DataFrame) -> DataFrame:
 class Requests:
     """What a block asks: entries (words and contexts) by shard, and their successors."""
 
-    entries: np.ndarray  # hash of each entry, ascending within a shard
+    entries: np.ndarray  # hash of each entry, by shard
     counts: np.ndarray  # training count; 0 where the entry is only a context
     fanout: np.ndarray  # successors asked for below each entry
     successors: np.ndarray
@@ -133,7 +148,7 @@ def requests(row: dict, shards: int, hot: np.ndarray) -> Requests:
 
 def answer(rows: list[dict], total: int) -> Iterator[dict]:
     """Add up the training counts that all blocks sent to a shard, build its trie and look up every request."""
-    asked = [{k: np.frombuffer(r[k], kind) for k, kind in KINDS.items()} for r in rows]
+    asked = [{k: _unpack(r[k], kind) for k, kind in KINDS.items()} for r in rows]
     every = {k: np.concatenate([a[k] for a in asked]) for k in KINDS}
     words, entry = np.unique(every["entries"], return_inverse=True)
     counts = np.bincount(entry, every["counts"], len(words))
@@ -145,8 +160,8 @@ def answer(rows: list[dict], total: int) -> Iterator[dict]:
     for k, (row, ask) in enumerate(zip(rows, asked)):
         rank, shares = trie.find_words(ask["entries"])
         codes = trie.find_successors(np.repeat(rank, ask["fanout"]), ask["successors"])
-        yield {"block": row["block"], "shard": row["shard"], "counts": counts[rank].astype(np.uint32).tobytes(), "shares": shares.tobytes(),
-               "pair_shares": codes.tobytes(), "distinct": 0 if k else int((counts > 0).sum())}
+        yield {"block": row["block"], "shard": row["shard"], "counts": _pack(counts[rank].astype(np.uint32)), "shares": _pack(shares),
+               "pair_shares": _pack(codes), "distinct": 0 if k else int((counts > 0).sum())}
 
 
 KINDS = {"entries": np.uint64, "counts": np.uint32, "fanout": np.uint32, "successors": np.uint32, "pair_counts": np.uint32}
@@ -183,7 +198,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 for shard, (a, b, c, d) in enumerate(zip(r.entry_bounds, r.entry_bounds[1:], r.pair_bounds, r.pair_bounds[1:])):
                     if b > a:
                         parts = [r.entries[a:b], r.counts[a:b], r.fanout[a:b], r.successors[c:d], r.pair_counts[c:d]]
-                        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (row["block"], shard, *(p.tobytes() for p in parts))], ["block", "shard", *KINDS])
+                        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (row["block"], shard, *map(_pack, parts))], ["block", "shard", *KINDS])
 
     def reply(key, rows):
         found = list(answer(rows.to_pylist(), total))
@@ -194,7 +209,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 r, answers = requests(row, shards, hot), sorted(row["answers"], key=lambda a: a["shard"])
-                counts, shares, pair_shares = (np.frombuffer(b"".join(a[k] for a in answers), kind) for k, kind in (("counts", np.uint32), ("shares", np.uint16), ("pair_shares", np.uint8)))
+                counts, shares, pair_shares = (np.concatenate([_unpack(a[k], kind) for a in answers]) for k, kind in (("counts", np.uint32), ("shares", np.uint16), ("pair_shares", np.uint8)))
                 count, share = counts[r.home].astype(float), word_codes.decode(shares[r.home])
                 together = np.empty(len(r.pair_order))
                 together[r.pair_order] = pair_codes.decode(pair_shares) * total
