@@ -231,7 +231,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     columns = [pa.array(reader.docs), pa.array(reader.bounds[:-1] + start), pa.array(np.diff(reader.bounds)), pa.array(sums, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("file", "path", "start").repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    each = files.select("file", "path", "start").repartition(max(1, files.count()), "file")
+    return each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
