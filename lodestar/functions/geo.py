@@ -22,12 +22,13 @@ WGS84_F = 1 / 298.257223563
 
 
 def great_circle_km(lon1, lat1, lon2, lat2, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Haversine distance on a sphere, with the ``asin`` argument clamped to 1."""
+    """Haversine distance on a sphere, with the ``asin`` argument clamped to 1; NULL if a coordinate is."""
     p1, p2 = F.radians(col_of(lat1)), F.radians(col_of(lat2))
     dphi = p2 - p1
     dlmb = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # least() alone would take 1 for a NULL.
+    return F.when(a.isNotNull(), F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a))))
 
 
 def unit_vector(lon, lat) -> tuple[Column, Column, Column]:

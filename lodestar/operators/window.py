@@ -5,7 +5,7 @@ one (series, year) cross-section; neither uses an unpartitioned window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import round_half_away, safe_ratio
@@ -37,6 +37,13 @@ def period_change(
     return out.withColumn("yoy_change", change).withColumn("yoy_pct_change", pct)
 
 
+def best_first(value: str, series_col: str, higher_is_better: list[str]) -> list[Column]:
+    """Sort keys that put the best value first: the highest for the listed series, the
+    lowest for all others. NULL values come last."""
+    higher = F.coalesce(F.col(series_col).isin(higher_is_better), F.lit(False))
+    return [F.when(higher, F.col(value)).desc_nulls_last(), F.when(~higher, F.col(value)).asc_nulls_last()]
+
+
 def directional_rank(
     df: DataFrame,
     by: list[str],
@@ -48,7 +55,5 @@ def directional_rank(
     """Dense rank within ``by`` (1 is best). For series listed in
     ``higher_is_better`` the highest value ranks first; for every other series the
     lowest. NULL values are removed first."""
-    flag = F.col(series_col).isin(higher_is_better)
-    key = F.when(flag, F.col(value)).otherwise(-F.col(value))
-    w = Window.partitionBy(*by).orderBy(key.desc())
+    w = Window.partitionBy(*by).orderBy(*best_first(value, series_col, higher_is_better))
     return df.filter(F.col(value).isNotNull()).withColumn(rank_name, F.dense_rank().over(w).cast("int"))

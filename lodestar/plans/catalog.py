@@ -8,14 +8,16 @@ task, and a delivery split across files or batches assembles the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.geo import great_circle_km
 from lodestar.functions.numeric import parse_double
 from lodestar.sources.sinks import current_version, work_path, write_tables
 from lodestar.sources.tables import read_table
 
 LINES_PER_RECORD = 5
+LINES = [f"l{p}" for p in range(1, LINES_PER_RECORD + 1)]
 # Characters (1-based, inclusive) of the fields on each record line.
 FIELDS_LINE1 = {"date_text": (6, 15), "lat": (28, 33), "lon": (35, 41), "depth": (43, 47), "magnitudes": (49, 55), "location": (57, 80)}
 FIELDS_LINE2 = {"event_id": (1, 16)}
@@ -33,27 +35,24 @@ def fixed_width(line, start: int, end: int) -> Column:
     return F.when(t != "", t)
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """Lines numbered within records: copies of a (source_file, line_no) count once."""
-    return lines.dropDuplicates(["source_file", "line_no"]).select(
+def partial_records(lines: DataFrame) -> DataFrame:
+    """Each line as a record with that line alone: its place among l1..l5, the others NULL."""
+    position = F.pmod(F.col("line_no") - 1, F.lit(LINES_PER_RECORD)) + 1
+    return lines.select(
         "source_file",
-        "line_no",
         F.floor((F.col("line_no") - 1) / LINES_PER_RECORD).cast("long").alias("record_no"),
-        (F.pmod(F.col("line_no") - 1, F.lit(LINES_PER_RECORD)) + 1).cast("int").alias("position"),
-        "line",
+        F.col("line_no").alias("first_line_no"),
+        *[F.when(position == p, F.col("line")).alias(c) for p, c in enumerate(LINES, 1)],
     )
 
 
-def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One row per (source_file, record_no) with its lines l1..l5 (NULL when absent),
-    the number of positions present and the first line number. A single aggregation
-    with map-side combining; lines are unique per position after ``record_lines``."""
-    aggs = [F.max(F.when(F.col("position") == p, F.col("line"))).alias(f"l{p}") for p in range(1, LINES_PER_RECORD + 1)]
-    return numbered.groupBy("source_file", "record_no").agg(
-        *aggs,
-        F.count_distinct("position").cast("int").alias("n_lines"),
-        F.min("line_no").alias("first_line_no"),
-    )
+def merge_records(parts: DataFrame) -> DataFrame:
+    """One row per (source_file, record_no) from its parts, with the number of lines present.
+
+    Rows with the same file and line number are copies, so ``max`` picks the line and
+    repeats change nothing: one aggregation, combined before its shuffle, does it all."""
+    merged = parts.groupBy("source_file", "record_no").agg(F.min("first_line_no").alias("first_line_no"), *[F.max(c).alias(c) for c in LINES])
+    return merged.withColumn("n_lines", sum((F.col(c).isNotNull().cast("int") for c in LINES), F.lit(0)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed complete records, incomplete-record report) from raw lines."""
-    recs = assemble_records(record_lines(lines))
+    recs = merge_records(partial_records(lines))
     complete = parse_records(recs.filter(F.col("n_lines") == LINES_PER_RECORD))
     incomplete = recs.filter(F.col("n_lines") < LINES_PER_RECORD).select(
         "source_file", "record_no", "n_lines", "first_line_no"
@@ -142,20 +141,31 @@ def catalog_latest_events(spark: SparkSession, base_dir: str, table_path: str |
     return write_tables({"events": merged}, path)["events"]
 
 
-def thrust_of(latest: DataFrame, lon=(135.0, 155.0), lat=(38.0, 48.0), rake=(70.0, 110.0), max_depth=50.0) -> DataFrame:
-    """Shallow thrust events in the box, with the shallower-dipping plane.
-
-    Both rakes must lie strictly inside ``rake``; plane 1 is chosen when its dip is
-    smaller, otherwise plane 2 (a tie picks plane 2). NULL tested fields drop a row."""
+def is_thrust(lon=(135.0, 155.0), lat=(38.0, 48.0), rake=(70.0, 110.0), max_depth=50.0) -> Column:
+    """True for shallow thrust events in the box; both rakes lie strictly inside ``rake``."""
     c = F.col
-    keep = (
+    return (
         c("lon").between(*lon) & c("lat").between(*lat)
         & (c("rake_1") > rake[0]) & (c("rake_1") < rake[1])
         & (c("rake_2") > rake[0]) & (c("rake_2") < rake[1])
         & (c("depth") <= max_depth)
     )
+
+
+def is_large(at_least: float = 5.0) -> Column:
+    """True from magnitude ``at_least`` on either scale; 0.0 means no estimate and never qualifies."""
+    mb, ms = F.col("mb"), F.col("ms")
+    return ((mb >= at_least) & (mb != 0.0)) | ((ms >= at_least) & (ms != 0.0))
+
+
+def thrust_of(latest: DataFrame) -> DataFrame:
+    """Shallow thrust events in the study box, with the shallower-dipping plane.
+
+    Plane 1 is chosen when its dip is smaller, otherwise plane 2 (a tie picks plane 2).
+    NULL tested fields drop a row."""
+    c = F.col
     first = c("dip_1") < c("dip_2")
-    return latest.filter(keep).select(
+    return latest.filter(is_thrust()).select(
         "event_id", "event_date", "lat", "lon", "depth", "mb", "ms", "location",
         F.when(first, c("strike_1")).otherwise(c("strike_2")).alias("strike"),
         F.when(first, c("dip_1")).otherwise(c("dip_2")).alias("dip"),
@@ -170,10 +180,41 @@ def thrust_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_large_events(spark: SparkSession, base_dir: str, at_least: float = 5.0) -> DataFrame:
     """Events of magnitude ``at_least`` or more on the body-wave or surface-wave
-    scale; 0.0 means no estimate and never qualifies."""
-    e = latest_events(spark, base_dir)
-    ok = ((F.col("mb") >= at_least) & (F.col("mb") != 0.0)) | ((F.col("ms") >= at_least) & (F.col("ms") != 0.0))
-    return e.filter(ok).select("event_id", "event_date", "lat", "lon", "depth", "mb", "ms")
+    scale."""
+    return latest_events(spark, base_dir).filter(is_large(at_least)).select("event_id", "event_date", "lat", "lon", "depth", "mb", "ms")
+
+
+def solution_history(events: DataFrame) -> DataFrame:
+    """Every version of each event's solution, numbered in the order of publication.
+
+    Neighbouring records of an event with equal solutions are one version. It is valid
+    from its first record's file to the next version's; ``shift_km`` tells how far it
+    moved the event."""
+    solution = [c for c in EVENT_COLUMNS if c not in ("source_file", "record_no", "event_id")]
+    in_order = Window.partitionBy("event_id").orderBy("source_file", "record_no")
+    events = events.filter(F.col("event_id").isNotNull() & (F.col("event_id") != "")).withColumn("_solution", F.struct(*solution))
+    changed = ~F.col("_solution").eqNullSafe(F.lag("_solution").over(in_order))
+    versions = events.withColumn("_changed", changed).filter("_changed")
+    before, after = F.lag(F.struct("lat", "lon")).over(in_order), F.lead("source_file").over(in_order)
+    versions = versions.select("*", F.row_number().over(in_order).alias("version"), before.alias("_before"), after.alias("valid_to"))
+    return versions.select(
+        "event_id", "version", F.col("source_file").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        *solution, great_circle_km("_before.lon", "_before.lat", "lon", "lat").alias("shift_km"),
+    )
+
+
+def catalog_solution_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job: write the history of all published solutions of each event and return it."""
+    return write_tables({"history": solution_history(catalog_events(spark, base_dir))}, work_path(spark, base_dir, "catalog_history"))["history"]
+
+
+def monthly_seismicity(events: DataFrame) -> DataFrame:
+    """Events, large events, thrust events and greatest body-wave magnitude per month."""
+    month = F.trunc("event_date", "month").alias("month")
+    return events.filter(F.col("event_date").isNotNull()).groupBy(month).agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if(is_large()).alias("n_large"), F.count_if(is_thrust()).alias("n_thrust"),
+        F.max(F.nullif("mb", F.lit(0.0))).alias("max_mb"),
+    )
 
 
 # --------------------------------------------------------------------------- oracle SQL
@@ -222,3 +263,19 @@ FROM latest WHERE lon BETWEEN 135 AND 155 AND lat BETWEEN 38 AND 48 AND rake_1 >
 CATALOG_LARGE_EVENTS_SQL = f"""WITH {_LINES_SQL},\n{_PARSED_SQL},\n{_LATEST_SQL}
 SELECT event_id, event_date, lat, lon, depth, mb, ms FROM latest
 WHERE (mb >= 5 AND mb <> 0) OR (ms >= 5 AND ms <> 0)"""
+_SOLUTION = [c for c in EVENT_COLUMNS if c not in ("source_file", "record_no", "event_id")]
+_SOLUTION_ROW = f"row({', '.join(_SOLUTION)})"
+CATALOG_SOLUTION_HISTORY_SQL = f"""WITH {_LINES_SQL},\n{_PARSED_SQL},
+c AS (SELECT *, lag({_SOLUTION_ROW}) OVER w AS before, row_number() OVER w AS nr FROM parsed WHERE event_id <> ''
+    WINDOW w AS (PARTITION BY event_id ORDER BY source_file, record_no)),
+v AS (SELECT *, row_number() OVER w AS version, lead(source_file) OVER w AS valid_to, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+    FROM c WHERE nr = 1 OR {_SOLUTION_ROW} IS DISTINCT FROM before WINDOW w AS (PARTITION BY event_id ORDER BY source_file, record_no))
+SELECT event_id, CAST(version AS INTEGER) AS version, source_file AS valid_from, valid_to, valid_to IS NULL AS is_current,
+    {', '.join(_SOLUTION)}, CASE WHEN lat0 + lon0 + lat + lon IS NOT NULL THEN 2 * 6371.010 * asin(least(1, sqrt(pow(sin(radians(lat - lat0) / 2), 2)
+    + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))) END AS shift_km
+FROM v"""
+SEISMICITY_STREAM_MONTHLY_SQL = f"""WITH {_LINES_SQL},\n{_PARSED_SQL},\n{_LATEST_SQL}
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS n_events, count(*) FILTER (WHERE mb >= 5 OR ms >= 5) AS n_large,
+    count(*) FILTER (WHERE lon BETWEEN 135 AND 155 AND lat BETWEEN 38 AND 48 AND rake_1 > 70 AND rake_1 < 110
+        AND rake_2 > 70 AND rake_2 < 110 AND depth <= 50) AS n_thrust, max(nullif(mb, 0)) AS max_mb
+FROM latest WHERE event_date IS NOT NULL GROUP BY 1"""

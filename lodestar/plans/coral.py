@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import col_of, round_half_away
 from lodestar.operators.nmds import place, scale_landmarks
-from lodestar.operators.ols import grouped_ols
+from lodestar.operators.ols import grouped_ols, t_test_p
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
 from lodestar.operators.quantiles import describe_long, rank_within_groups
 from lodestar.operators.reshape import join_null_safe, melt, unique_by_key
@@ -94,6 +94,40 @@ def coral_significance_screen(spark: SparkSession, base_dir: str, alpha: float =
     )
 
 
+def temperature_contrast(samples: DataFrame, low: int = 28, high: int = 31) -> DataFrame:
+    """Per element and genus: do the slopes on carbonate ion differ between two temperatures?
+
+    One aggregation gives the centred sums at both temperatures. The difference of the
+    slopes is tested with the residual variance of both fits together."""
+    long = long_ratios(samples.filter(F.col("temp").isin(low, high) & F.col(PREDICTOR).isNotNull()), ["genus", "temp", PREDICTOR])
+    long, x = long.filter(F.col("value").isNotNull()), F.col(PREDICTOR)
+    sums = []
+    for t in (low, high):
+        here = F.col("temp") == t
+        y = F.when(here, F.col("value"))
+        sums += [
+            F.count(y).alias(f"n_{t}"), (F.min(F.when(here, x)) < F.max(F.when(here, x))).alias(f"varies_{t}"),
+            F.regr_sxx(y, x).alias(f"sxx_{t}"), F.regr_sxy(y, x).alias(f"sxy_{t}"), F.regr_syy(y, x).alias(f"syy_{t}"),
+        ]
+    fits = long.groupBy("element", "genus").agg(*sums).filter(F.col(f"varies_{low}") & F.col(f"varies_{high}"))
+    slope = {t: F.col(f"sxy_{t}") / F.col(f"sxx_{t}") for t in (low, high)}
+    left = sum(F.greatest(F.lit(0.0), F.col(f"syy_{t}") - slope[t] * F.col(f"sxy_{t}")) for t in (low, high))
+    freedom = F.col(f"n_{low}") + F.col(f"n_{high}") - 4
+    error = F.sqrt(F.try_divide(left, freedom) * (1 / F.col(f"sxx_{low}") + 1 / F.col(f"sxx_{high}")))
+    testable = (freedom > 0) & (left > 1e-12 * (F.col(f"syy_{low}") + F.col(f"syy_{high}")))
+    fits = fits.select(
+        "element", "genus", f"n_{low}", f"n_{high}", slope[low].alias(f"slope_{low}"), slope[high].alias(f"slope_{high}"),
+        (slope[high] - slope[low]).alias("slope_change"),
+        F.when(testable, F.try_divide(slope[high] - slope[low], error)).alias("t_value"), freedom.cast("double").alias("_freedom"),
+    )
+    return fits.withColumn("p_value", t_test_p(F.col("t_value"), F.col("_freedom"))).drop("_freedom")
+
+
+def coral_temperature_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the response to carbonate ion differs between the 28 and 31 degree treatments."""
+    return temperature_contrast(samples_of(spark, base_dir))
+
+
 def complete_ratios(samples: DataFrame) -> DataFrame:
     cond = None
     for r in RATIOS:

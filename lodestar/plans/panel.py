@@ -506,17 +506,17 @@ def _panel_ctes(table: str, series_names: dict[str, str], drop_all_missing: bool
 
 PANEL_CTES = _panel_ctes("indicator_wide", INDICATOR_SERIES_NAMES, True, "panel")
 GDP_CTES = _panel_ctes("gdp_wide", GDP_SERIES_NAMES, False, "gdp")
-_GOAL_SQL = _sql_case("series_code", SDG_GOALS, "NULL")
-_HIGHER_SQL = ", ".join(f"'{c}'" for c in HIGHER_IS_BETTER)
-_YOY_CTES = """
+GOAL_SQL = _sql_case("series_code", SDG_GOALS, "NULL")
+_HIGHER_SQL = "series_code IN (" + ", ".join(f"'{c}'" for c in HIGHER_IS_BETTER) + ")"
+RANK_ORDER_SQL = f"CASE WHEN {_HIGHER_SQL} THEN value END DESC NULLS LAST, CASE WHEN {_HIGHER_SQL} THEN NULL ELSE value END NULLS LAST"
+YOY_CTES = """
 yoy AS (SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(value) OVER w END AS prev
     FROM panel WINDOW w AS (PARTITION BY country_code, series_code ORDER BY year)),
 yoy_r AS (SELECT *, round(value - prev, 4) AS yoy_change,
     round(CASE WHEN prev <> 0 THEN (value - prev) / prev END, 4) AS yoy_pct_change FROM yoy)"""
-_RANK_CTES = f"""
+RANK_CTES = f"""
 ranks AS (SELECT year, series_name, series_code, country_code, value,
-    CAST(dense_rank() OVER (PARTITION BY series_code, year ORDER BY
-        CASE WHEN series_code IN ({_HIGHER_SQL}) THEN value ELSE -value END DESC) AS INTEGER) AS country_rank
+    CAST(dense_rank() OVER (PARTITION BY series_code, year ORDER BY {RANK_ORDER_SQL}) AS INTEGER) AS country_rank
     FROM panel WHERE value IS NOT NULL),
 names AS (SELECT country_code, min(country_name) AS country_name FROM panel GROUP BY country_code)"""
 
@@ -524,7 +524,7 @@ CLEAN_INDICATOR_PANEL_SQL = f"WITH {PANEL_CTES}\nSELECT * FROM panel"
 CLEAN_GDP_PANEL_SQL = f"WITH {GDP_CTES}\nSELECT * FROM gdp"
 BUILD_INDICATOR_STAR_SQL = f"WITH {PANEL_CTES}\nSELECT country_code, series_code, year, value FROM panel"
 INDICATOR_SERIES_GOALS_SQL = f"""WITH {PANEL_CTES}
-SELECT series_code, min(series_name) AS series_name, {_GOAL_SQL} AS sdg_goal FROM panel GROUP BY series_code"""
+SELECT series_code, min(series_name) AS series_name, {GOAL_SQL} AS sdg_goal FROM panel GROUP BY series_code"""
 INDICATOR_KEY_VIOLATIONS_SQL = f"""WITH t AS (SELECT {', '.join(f'trim({c}) AS {c}' for c in TEXT_COLUMNS + YEAR_COLUMNS)} FROM indicator_wide),
 f AS (SELECT * FROM t WHERE country_code IS NOT NULL AND country_code <> '' AND series_code IS NOT NULL AND series_code <> ''),
 v AS (SELECT DISTINCT * FROM f)
@@ -560,39 +560,39 @@ SELECT series_code, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(value) AS BIG
     CAST(count(DISTINCT CASE WHEN value IS NOT NULL THEN country_code END) AS BIGINT) AS n_countries,
     CAST(count(DISTINCT CASE WHEN value IS NOT NULL THEN year END) AS BIGINT) AS n_years
 FROM panel GROUP BY series_code"""
-FOCUS_YOY_REPORT_SQL = f"""WITH {PANEL_CTES},{_YOY_CTES}
+FOCUS_YOY_REPORT_SQL = f"""WITH {PANEL_CTES},{YOY_CTES}
 SELECT year, series_name, series_code, value, yoy_change, yoy_pct_change FROM yoy_r WHERE country_code = '{FOCUS_COUNTRY}'"""
-PEER_YOY_REPORT_SQL = f"""WITH {PANEL_CTES},{_YOY_CTES}
+PEER_YOY_REPORT_SQL = f"""WITH {PANEL_CTES},{YOY_CTES}
 SELECT year, series_name, series_code, value, country_code, yoy_change, yoy_pct_change FROM yoy_r"""
 TREND_SUMMARY_SQL = f"""WITH {PANEL_CTES},
 o AS (SELECT *, lag(value) OVER (PARTITION BY series_code ORDER BY year) AS prev
     FROM panel WHERE country_code = '{FOCUS_COUNTRY}' AND value IS NOT NULL)
-SELECT {_GOAL_SQL} AS sdg_goal, series_code, min(series_name) AS series_name,
+SELECT {GOAL_SQL} AS sdg_goal, series_code, min(series_name) AS series_name,
     CAST(max(year) - min(year) + 1 AS INTEGER) AS year_span, CAST(count(*) AS BIGINT) AS n_obs,
     round(avg(CASE WHEN prev <> 0 THEN (value - prev) / prev END), 3) AS avg_yoy_pct_change,
     round(CASE WHEN max(year) > min(year) THEN (arg_max(value, year) - arg_min(value, year)) / (max(year) - min(year)) END, 4)
         AS avg_change_per_year
 FROM o GROUP BY series_code"""
 PEER_PIVOT_SQL = f"""WITH {PANEL_CTES}
-SELECT {_GOAL_SQL} AS sdg_goal, series_code, min(series_name) AS series_name,
+SELECT {GOAL_SQL} AS sdg_goal, series_code, min(series_name) AS series_name,
     {', '.join(f"round(avg(CASE WHEN country_code = '{c}' THEN value END), 2) AS {c.lower()}_avg" for c in PEER_COUNTRIES)}
 FROM panel GROUP BY series_code"""
-INDICATOR_RANKS_SQL = f"WITH {PANEL_CTES},{_RANK_CTES}\nSELECT * FROM ranks"
-RANK_TREND_SQL = f"""WITH {PANEL_CTES},{_RANK_CTES}
+INDICATOR_RANKS_SQL = f"WITH {PANEL_CTES},{RANK_CTES}\nSELECT * FROM ranks"
+RANK_TREND_SQL = f"""WITH {PANEL_CTES},{RANK_CTES}
 SELECT r.country_code, n.country_name, r.year, avg(r.country_rank) AS avg_rank, CAST(count(*) AS BIGINT) AS n_indicators,
     CASE WHEN r.country_code = '{FOCUS_COUNTRY}' THEN '{FOCUS_LABEL}' ELSE 'Other' END AS highlight
 FROM ranks r LEFT JOIN names n ON r.country_code = n.country_code
 WHERE r.year <= {RANK_TREND_LAST_YEAR} GROUP BY r.country_code, n.country_name, r.year"""
-OVERALL_RANK_SQL = f"""WITH {PANEL_CTES},{_RANK_CTES}
+OVERALL_RANK_SQL = f"""WITH {PANEL_CTES},{RANK_CTES}
 SELECT r.country_code, n.country_name, avg(r.country_rank) AS avg_rank, CAST(count(*) AS BIGINT) AS n_ranked,
     CASE WHEN r.country_code = '{FOCUS_COUNTRY}' THEN '{FOCUS_LABEL}' ELSE 'Other' END AS highlight
 FROM ranks r LEFT JOIN names n ON r.country_code = n.country_code GROUP BY r.country_code, n.country_name"""
-FOCUS_PERFORMANCE_SQL = f"""WITH {PANEL_CTES},{_YOY_CTES}
+FOCUS_PERFORMANCE_SQL = f"""WITH {PANEL_CTES},{YOY_CTES}
 SELECT series_code, series_name, {_sql_case('series_name', INDICATOR_LABELS, 'series_name')} AS indicator_label, year, value,
     yoy_pct_change, CASE WHEN yoy_pct_change > 0 THEN 'Positive' WHEN yoy_pct_change < 0 THEN 'Negative' ELSE 'Zero / NA' END
     AS yoy_direction
 FROM yoy_r WHERE country_code = '{FOCUS_COUNTRY}'"""
-PEER_CHANGE_VIEW_SQL = f"""WITH {PANEL_CTES},{_YOY_CTES},
+PEER_CHANGE_VIEW_SQL = f"""WITH {PANEL_CTES},{YOY_CTES},
 names AS (SELECT country_code, min(country_name) AS country_name FROM panel GROUP BY country_code)
 SELECT y.country_code, n.country_name, y.year, make_date(y.year, 1, 1) AS period_start, avg(y.yoy_change) AS avg_yoy_change,
     CASE WHEN y.country_code = '{FOCUS_COUNTRY}' THEN '{FOCUS_LABEL}' ELSE 'Other' END AS highlight

@@ -12,11 +12,12 @@ from lodestar.functions.numeric import parse_double
 def read_csv(spark: SparkSession, path: str, columns: list[str], header: bool = True,
              null_tokens: tuple[str, ...] = (), numeric: list[str] | None = None) -> DataFrame:
     """A CSV export with its columns named by position (header text is ignored).
+    Quoted text may hold commas, doubled quotes and line breaks.
 
     Every column is read as text; cells equal to a ``null_tokens`` entry (after
     trimming) become NULL, and ``numeric`` columns are converted with ``try_cast``
     semantics (anything not a finite number is NULL)."""
-    raw = spark.read.option("header", header).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=header, inferSchema=False, multiLine=True, escape='"').csv(path)
     named = raw.toDF(*columns[: len(raw.columns)])
     out = []
     for c in named.columns:

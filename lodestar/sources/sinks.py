@@ -82,6 +82,10 @@ def write_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame
 
 
 def write_csv(df: DataFrame, path: str, null_token: str = "NULL") -> str:
-    """Write ``df`` as headered CSV files at ``path`` with NULL written as ``null_token``."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", null_token).option("emptyValue", "").csv(path)
+    """Write ``df`` as headered CSV files in the new folder ``path``, NULL as ``null_token``.
+
+    Quotes within text are doubled, and blanks around it are kept.
+    """
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(header=True, nullValue=null_token, emptyValue="", escape='"', **blanks).csv(path)
     return path

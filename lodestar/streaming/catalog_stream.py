@@ -1,121 +1,84 @@
 """Continuous catalog ingestion with Structured Streaming.
 
-Catalog line files land in a folder in any order and any split. Each micro-batch:
-
-1. drops repeated (source_file, line_no) lines, and lines of records already
-   completed in an earlier batch;
-2. adds the lines still pending from earlier batches and assembles records;
-3. parses the records that now have all five lines and upserts them into the event
-   table by event_id (the later source_file, then record_no, wins);
-4. keeps the lines of still-incomplete records as the new pending set.
-
-State lives in three tables under ``state_dir``, each written as a new version per
-batch id (``batch=N``): ``events``, ``pending`` and ``done`` (keys of completed
-records). A batch reads only versions older than its own id, so when a stopped
-stream replays an uncommitted batch it rewrites exactly the same version: restarts
-neither lose nor double any event. Progress (offsets, batch ids) is kept by Spark in
-the stream's checkpoint folder.
+Catalog lines arrive in any order and any split. Each micro-batch adds its lines to the
+records still incomplete, appends those that now have all five lines to the ``records``
+table, and keeps the others for the next batch. It touches no earlier record. When the
+stream has caught up, the event table is brought up to date by event id and published
+together with the report of records still incomplete.
+
+Every step may be repeated: a record that is appended twice, or a line that is delivered
+again, changes neither table. So a stream that stops at any point and starts again, and
+then replays its last batch, neither loses nor doubles an event. Spark keeps the progress
+in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lodestar.plans.catalog import EVENT_COLUMNS, assemble_records, parse_records, record_lines, upsert_events
-from lodestar.sources.sinks import path_exists
+from lodestar.plans.catalog import (
+    LINES, LINES_PER_RECORD, latest_per_event, merge_records, monthly_seismicity, parse_records, partial_records,
+)
+from lodestar.sources.sinks import checkpoint_root, current_version, work_path, write_tables
 
 LINE_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
 )
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in _versions(spark, path) if v < batch_id]
-    return spark.read.parquet(f"{path}/batch={older[-1]}") if older else None
-
-
-def _done_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    older = [v for v in _versions(spark, path) if v < batch_id]
-    if not older:
-        return None
-    return spark.read.parquet(*[f"{path}/batch={v}" for v in older])
-
-
-def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Apply one micro-batch of catalog lines to the state tables (idempotent per batch id)."""
-    events_path, pending_path, done_path = f"{state_dir}/events", f"{state_dir}/pending", f"{state_dir}/done"
-    new = lines.select("source_file", "line_no", "line")
-    pending = _latest_before(spark, pending_path, batch_id)
-    if pending is not None:
-        new = new.unionByName(pending.select("source_file", "line_no", "line"))
-    numbered = record_lines(new)
-    done = _done_keys(spark, done_path, batch_id)
-    if done is not None:
-        numbered = numbered.join(done, ["source_file", "record_no"], "left_anti")
-    numbered = numbered.checkpoint(eager=True)
-    recs = assemble_records(numbered)
-    complete_keys = recs.filter(F.col("n_lines") == 5).select("source_file", "record_no")
-    updates = parse_records(recs.filter(F.col("n_lines") == 5))
-    current = _latest_before(spark, events_path, batch_id)
-    merged = upsert_events(current, updates)
-    merged.write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
-    complete_keys.write.mode("overwrite").parquet(f"{done_path}/batch={batch_id}")
-    still = numbered.join(complete_keys, ["source_file", "record_no"], "left_anti").select("source_file", "line_no", "line")
-    still.write.mode("overwrite").parquet(f"{pending_path}/batch={batch_id}")
-
-
-def ingest_catalog_stream(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Run the stream over the files now in ``landing_dir`` (an available-now trigger,
-    one micro-batch per ``max_files_per_trigger`` files) and return when they are
-    processed. A later call with the same ``state_dir`` resumes from the stream's
-    checkpoint and reads only files that arrived since."""
-    stream = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, state_dir)
-
+def process_batch(lines: DataFrame, state_dir: str) -> None:
+    """Add one micro-batch of catalog lines to the records under ``state_dir``."""
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    parts = partial_records(lines)
+    version = current_version(spark, f"{state_dir}/incomplete")
+    if version:
+        parts = parts.unionByName(spark.read.parquet(f"{version}/records").select(*parts.columns))
+    records = merge_records(parts).checkpoint()
+    complete = F.col("n_lines") == LINES_PER_RECORD
+    parse_records(records.filter(complete)).write.parquet(f"{state_dir}/records/batch={uuid.uuid4().hex}")
+    # Only now may the lines of complete records go.
+    write_tables({"records": records.filter(~complete).select("source_file", "record_no", "first_line_no", *LINES)}, f"{state_dir}/incomplete")
+
+
+def ingest_catalog_stream(spark: SparkSession, lines_path: str, state_dir: str, max_files_per_trigger: int = 1000) -> dict[str, DataFrame]:
+    """Read all lines that arrived at ``lines_path`` since the last call with this ``state_dir``.
+
+    Returns the ``events`` table, one row per event with its latest solution, and
+    ``incomplete``, the records that still lack lines. Each micro-batch reads at most
+    ``max_files_per_trigger`` files.
+    """
+    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_path)
     query = (
-        stream.writeStream.foreachBatch(run)
-        .option("checkpointLocation", f"{state_dir}/_stream_checkpoint")
+        stream.writeStream.foreachBatch(lambda batch, _: process_batch(batch, state_dir))
+        .option("checkpointLocation", f"{state_dir}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    version = current_version(spark, f"{state_dir}/incomplete")
+    if version is None:  # nothing has arrived yet
+        process_batch(spark.createDataFrame([], LINE_SCHEMA), state_dir)
+        version = current_version(spark, f"{state_dir}/incomplete")
+    records = spark.read.parquet(f"{state_dir}/records").drop("batch")
+    # A line that was delivered again after its record was complete is no incomplete record.
+    waiting = merge_records(spark.read.parquet(f"{version}/records")).join(records, ["source_file", "record_no"], "left_anti")
+    report = waiting.select("source_file", "record_no", "n_lines", "first_line_no")
+    return write_tables({"events": latest_per_event(records), "incomplete": report}, f"{state_dir}/tables")
 
 
-def current_events(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained event table (latest committed version)."""
-    versions = _versions(spark, f"{state_dir}/events")
-    if not versions:
-        return parse_records(assemble_records(record_lines(spark.createDataFrame([], LINE_SCHEMA)))).select(*EVENT_COLUMNS)
-    return spark.read.parquet(f"{state_dir}/events/batch={versions[-1]}").select(*EVENT_COLUMNS)
+def catalog_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job: bring the event table up to date with the catalog lines that arrived since the last run."""
+    # As a pattern, the path may be one file or a folder of files.
+    return ingest_catalog_stream(spark, f"{base_dir}/catalog_lines.parquet*", work_path(spark, base_dir, "catalog_stream"))["events"]
 
 
-def incomplete_at_end(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Records still incomplete: the pending lines grouped into records."""
-    versions = _versions(spark, f"{state_dir}/pending")
-    if not versions:
-        return spark.createDataFrame([], "source_file string, record_no bigint, n_lines int, first_line_no bigint")
-    pending = spark.read.parquet(f"{state_dir}/pending/batch={versions[-1]}")
-    return assemble_records(record_lines(pending)).select("source_file", "record_no", "n_lines", "first_line_no")
+def seismicity_stream_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job: bring the event table up to date and return the monthly figures of its current solutions.
 
+    A revised event leaves its old month and counts in the new one."""
+    return monthly_seismicity(catalog_stream_ingest(spark, base_dir))

@@ -18,9 +18,12 @@ from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.plans import catalog as C
 from lodestar.plans import gps as G
 from lodestar.plans import slip as S
+from lodestar.plans.trench_cells import cell_summary
+from lodestar.streaming import catalog_stream
+from lodestar.streaming.catalog_stream import ingest_catalog_stream, process_batch
 
 CATALOG_JOBS = ["parse_focal_catalog", "catalog_incomplete_records", "catalog_latest_events", "thrust_events",
-                "catalog_large_events"]
+                "catalog_large_events", "catalog_solution_history"]
 
 
 @pytest.mark.parametrize("name", CATALOG_JOBS)
@@ -169,3 +172,69 @@ def test_velocity_profile_components(spark):
     assert {r.velocity_type for r in rows} <= {"v_trench_parallel", "v_trench_perpen", "v_plate_covg_parallel", "v_plate_covg_perpen"}
     g = great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0))
     assert spark.range(1).select(g.alias("d")).first().d == pytest.approx(111.1951, abs=1e-3)
+
+
+def lines_frame(spark, rows):
+    return spark.createDataFrame(rows, "source_file string, line_no long, line string")
+
+
+def invented_record(event, day="2001/02/03", lat=42.1, planes="210 20   90  30 70   90"):
+    """The five lines of a made-up record at the catalog's character positions."""
+    return [f"SYNT {day} 04:05:06.7 {lat:6.2f}  145.30  33.0 5.4 5.1 SYNTHETIC REGION", f"{event:<16} filler", "filler", "filler",
+            "V10" + " " * 54 + planes]
+
+
+def test_stream_stops_restarts_and_revises(spark, tmp_path):
+    """Lines arrive out of order in three waves; the last wave repeats a line and revises an event."""
+    first, second, revised = invented_record("E1"), invented_record("E2", "2001/03/01"), invented_record("E1", "2001/03/09")
+    rows = [("a.ndk", i + 1, line) for i, line in enumerate(first + second)]
+    waves = [rows[::2], rows[1::2], [rows[0], ("b.ndk", 11, "half a record"), *[("b.ndk", i + 1, line) for i, line in enumerate(revised)]]]
+    landing, state, seen = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    for wave in waves:
+        lines_frame(spark, wave).coalesce(1).write.mode("append").parquet(landing)
+        tables = ingest_catalog_stream(spark, landing, state)
+        months = {str(r.month): r.n_events for r in C.monthly_seismicity(tables["events"]).collect()}
+        seen.append((months, sorted(tuple(r)[:3] for r in tables["incomplete"].collect())))
+    assert seen == [
+        ({}, [("a.ndk", 0, 3), ("a.ndk", 1, 2)]),
+        ({"2001-02-01": 1, "2001-03-01": 1}, []),
+        ({"2001-03-01": 2}, [("b.ndk", 2, 1)]),
+    ]
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    state = str(tmp_path / "state")
+    rows = [("a.ndk", i + 1, line) for i, line in enumerate(invented_record("E1"))]
+    for batch in (rows[:2], rows[2:], rows[2:]):
+        process_batch(lines_frame(spark, batch), state)
+    lines_frame(spark, rows[:1]).write.parquet(str(tmp_path / "landing"))
+    tables = ingest_catalog_stream(spark, str(tmp_path / "landing"), state)
+    assert [r.event_id for r in tables["events"].collect()] == ["E1"] and tables["incomplete"].count() == 0
+
+
+def test_solution_history_of_a_moved_event(spark):
+    """A made-up event is repeated, moved one degree north, and moved back."""
+    rows = []
+    for name, lat in (("a", 42.1), ("b", 42.1), ("c", 43.1), ("d", 42.1)):
+        rows += [(name, i + 1, line) for i, line in enumerate(invented_record("E1", lat=lat))]
+    found = C.solution_history(C.split_records(lines_frame(spark, rows))[0]).orderBy("version").collect()
+    assert [(r.version, r.valid_from, r.valid_to, r.is_current) for r in found] == [(1, "a", "c", False), (2, "c", "d", False), (3, "d", None, True)]
+    assert found[0].shift_km is None and [r.shift_km for r in found[1:]] == pytest.approx([111.195, 111.195], abs=0.01)
+
+
+def test_streamed_table_matches_sql_on_odd_rows(spark, odd_dir):
+    assert_same_rows(catalog_stream.catalog_stream_ingest(spark, odd_dir), odd_dir, C.CATALOG_LATEST_EVENTS_SQL)
+    assert_same_rows(catalog_stream.seismicity_stream_monthly(spark, odd_dir), odd_dir, C.SEISMICITY_STREAM_MONTHLY_SQL)
+
+
+def test_cell_summary_counts_each_event_and_station_once(spark):
+    """Made-up rows: one event on two grid nodes, one station with two rows of a velocity type."""
+    obliquity = spark.createDataFrame(
+        [("e1", 143.5, 40.2, 90.0, 60.0), ("e1", 143.5, 40.2, 10.0, 60.0), ("e2", 143.9, 40.9, 10.0, 60.0), ("e3", -0.5, 40.0, 10.0, 60.0)],
+        "event_id string, lon double, lat double, phi double, psi double")
+    profile = spark.createDataFrame(
+        [("s1", 143.1, 40.1, "v_trench_parallel", 1.0), ("s1", 143.1, 40.1, "v_trench_parallel", 3.0), ("s2", 143.2, 40.1, "v_trench_parallel", 5.0),
+         ("s2", 143.2, 40.1, "v_trench_perpen", None), ("s3", 144.2, 40.1, "v_trench_perpen", 7.0)],
+        "sta string, lon double, lat double, velocity_type string, velocity double")
+    rows = sorted((tuple(r) for r in cell_summary(obliquity, profile).collect()), key=lambda r: r[:2])
+    assert rows == [(-1, 40, 1, 0, 0.0, 0, None, None), (143, 40, 2, 1, 0.5, 2, 3.5, None), (144, 40, 0, 0, None, 1, None, 7.0)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from lodestar.operators.nmds import isotonic, place, scale_landmarks
@@ -154,3 +155,21 @@ def test_t_values_of_published_tables():
     t = np.array([0.01, 0.7, 2.0, 30.0])
     assert t_two_sided_p(t, 1) == pytest.approx(1 - 2 / np.pi * np.arctan(t), rel=1e-10)
     assert t_two_sided_p(t, 2) == pytest.approx(1 - t / np.sqrt(2 + t * t), rel=1e-10)
+
+
+def test_temperature_contrast_against_a_joint_fit(spark):
+    """Made-up samples; the t value equals that of the interaction term in one least-squares fit of both temperatures."""
+    rng = np.random.default_rng(5)
+    x, warm = rng.uniform(100, 300, 40), np.arange(40) % 2
+    y = 2 + 0.1 * x + warm * (1 + 0.03 * x) + rng.normal(0, 2, 40)
+    rows = [(f"s{i}", None, 31.0 if w else 28.0, float(a), float(b)) for i, (a, w, b) in enumerate(zip(x, warm, y))]
+    df = spark.createDataFrame(rows + [("other", None, 25.0, 1.0, 1.0), ("gap", None, 28.0, None, 1.0)],
+                               "sample_id string, genus string, temp double, CO3_2_minus double, Li_Ca double")
+    df = df.select("*", *[F.lit(None).cast("double").alias(c) for c in K.RATIOS if c != "Li_Ca"])
+    (row,) = K.temperature_contrast(df).collect()
+    terms = np.stack([np.ones(40), x, warm, warm * x], 1)
+    fit, left, *_ = np.linalg.lstsq(terms, y, rcond=None)
+    error = np.sqrt(left[0] / 36 * np.linalg.inv(terms.T @ terms)[3, 3])
+    assert (row.element, row.genus, row.n_28, row.n_31) == ("Li_Ca", None, 20, 20)
+    assert (row.slope_28, row.slope_change, row.t_value) == pytest.approx((fit[1], fit[3], fit[3] / error))
+    assert row.p_value == pytest.approx(float(t_two_sided_p(fit[3] / error, 36)))

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from lodestar.operators.window import directional_rank, period_change
 from lodestar.plans import dashboard as D
+from lodestar.plans import outlook
 from lodestar.plans import panel as P
+from lodestar.sources.files import read_csv
+from lodestar.sources.sinks import write_csv
 
 JOBS = [
     "clean_indicator_panel", "clean_gdp_panel", "build_indicator_star", "indicator_series_goals",
@@ -32,6 +35,43 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["emission_decoupling", "indicator_outlook_2030", "goal_benchmark_view", "schema_constraint_report"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_outlook_matches_sql(spark, request, name, folder):
+    base = request.getfixturevalue(folder)
+    assert_same_rows(getattr(outlook, name)(spark, base), base, getattr(outlook, name.upper() + "_SQL"))
+
+
+def panel_rows(spark, rows):
+    """A made-up panel from (country, series, year, value)."""
+    rows = [(c, c, s, s, y, v) for c, s, y, v in rows]
+    return spark.createDataFrame(rows, "country_name string, country_code string, series_name string, series_code string, year int, value double")
+
+
+def test_trend_is_carried_to_2030(spark):
+    panel = panel_rows(spark, [("A", "X", 2011, 10.0), ("A", "X", 2012, 12.0), ("A", "X", 2013, None), ("A", "X", 2014, 16.0),
+                               ("B", "X", 2011, 5.0), ("C", "X", 2011, 9.0), ("C", "X", 2012, 8.0)])
+    rows = {r.country_code: (r.n_obs, r.change_per_year, r.value_2030, r.rank_2030) for r in outlook.indicator_outlook_of(panel).collect()}
+    assert rows == {"A": (3, 2.0, 48.0, 2), "B": (1, None, None, None), "C": (2, -1.0, -10.0, 1)}
+
+
+def test_decoupling_kinds(spark):
+    """Emissions and GDP in two years for each kind, and a country with one common year."""
+    cases = {"absolute": (4, 3, 10, 12), "relative": (4, 4.4, 10, 12), "none": (4, 8, 10, 12), None: (0, 3, 10, 12), "left out": (4, None, 10, 12)}
+    co2 = [(str(k), outlook.CO2, 2011 + i, v[i] and float(v[i]) if v[i] != 0 else 0.0) for k, v in cases.items() for i in (0, 1)]
+    gdp = [(str(k), outlook.GDP, 2011 + i, float(v[2 + i])) for k, v in cases.items() for i in (0, 1)]
+    rows = {r.country_code: r.decoupling for r in outlook.decoupling_of(panel_rows(spark, co2), panel_rows(spark, gdp)).collect()}
+    assert rows == {"absolute": "absolute", "relative": "relative", "none": "none", "None": None}
+
+
+def test_csv_round_trip_keeps_difficult_text(spark, tmp_path):
+    texts = ['a "quoted", word', "two\nlines", " blanks ", "NA", "é\\", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    path = write_csv(df, str(tmp_path / "copy"), "")
+    back = {int(r.id): r.text for r in read_csv(spark, path, ["id", "text"], null_tokens=("",)).collect()}
+    assert back == dict(enumerate(texts))
+
+
 def test_period_change_gaps(spark):
     df = spark.createDataFrame(
         [("A", 2011, 10.0), ("A", 2012, 12.0), ("A", 2013, None), ("A", 2014, 0.0), ("A", 2015, 5.0)],
