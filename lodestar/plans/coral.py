@@ -7,12 +7,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import col_of, round_half_away
-from lodestar.operators.nmds import place, scale_landmarks
+from lodestar.operators.nmds import bray_curtis_matrix, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_test_p
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
 from lodestar.operators.quantiles import describe_long, rank_within_groups
@@ -223,13 +224,18 @@ def coral_bray_curtis_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return bray_curtis_pairs_of(community_of(samples_of(spark, base_dir)))
 
 
+def landmarks_of(items: DataFrame, m: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """Ids and features of ``m`` samples chosen by a seeded hash, all samples if fewer."""
+    chosen = items.orderBy(F.xxhash64(F.lit(seed), "sample_id"), "sample_id").limit(m).select("sample_id", "features").collect()
+    return [r.sample_id for r in chosen], np.array([r.features for r in chosen]).reshape(-1, len(RATIOS))
+
+
 def landmark_ordination(community: DataFrame, m: int = LANDMARKS, seed: int = NMDS_SEED) -> DataFrame:
     """Two axes for any number of samples: ``m`` landmark samples, chosen by a seeded hash,
     are scaled among themselves, and every sample finds its place from its dissimilarities
     to them. ``landmark_stress`` is the stress of the landmarks' fit."""
     items = community.filter(F.col("features").isNotNull())
-    chosen = items.orderBy(F.xxhash64(F.lit(seed), "sample_id"), "sample_id").limit(m).select("features").collect()
-    landmarks = np.array([r.features for r in chosen]).reshape(-1, len(RATIOS))
+    _, landmarks = landmarks_of(items, m, seed)
     fit = scale_landmarks(landmarks, seed) if len(landmarks) else None
 
     def find_places(batches):
@@ -246,6 +252,53 @@ def coral_landmark_nmds(spark: SparkSession, base_dir: str) -> DataFrame:
     return landmark_ordination(community_of(samples_of(spark, base_dir)))
 
 
+def monotone_fit(pairs: DataFrame) -> DataFrame:
+    """Add ``fitted``, the least-squares non-decreasing fit of ``distance`` in the order of
+    (dissimilarity, distance). A distributed sort numbers the pairs, so that each has a position of its own."""
+    rest = [c for c in pairs.columns if c not in ("dissimilarity", "distance")]
+    keyed = pairs.select(F.lit(0).alias("_g"), F.struct("dissimilarity", "distance", *rest).alias("_k"))
+    ranked = rank_within_groups(keyed, "_g", "_k").select(F.col("_rank").cast("double").alias("_position"), "_k.*")
+    model = IsotonicRegression(featuresCol="_position", labelCol="distance", predictionCol="fitted").fit(ranked)
+    return model.transform(ranked).drop("_position")
+
+
+def stress_of() -> Column:
+    """Aggregate: Kruskal's stress of ``distance`` against ``fitted``."""
+    return F.sqrt(F.try_divide(F.sum((F.col("distance") - F.col("fitted")) ** 2), F.sum(F.col("distance") ** 2)))
+
+
+def landmark_pairs(community: DataFrame, m: int = LANDMARKS, seed: int = NMDS_SEED) -> DataFrame:
+    """Every sample against every landmark but itself: Bray-Curtis dissimilarity and distance in the ordination."""
+    items = community.filter(F.col("features").isNotNull()).select("sample_id", "features")
+    ids, landmarks = landmarks_of(items, m, seed)
+    fit = scale_landmarks(landmarks, seed) if ids else None
+    points = place(landmarks, landmarks, fit) if ids else None
+
+    def compare(batches):
+        for rows in batches:
+            if not len(rows):
+                continue
+            features = np.stack(rows["features"])
+            step = place(features, landmarks, fit)[:, None] - points[None]
+            pairs = pd.DataFrame({
+                "sample_id": np.repeat(rows["sample_id"].to_numpy(), len(ids)), "landmark_id": np.tile(np.array(ids, object), len(rows)),
+                "dissimilarity": bray_curtis_matrix(features, landmarks).ravel(), "distance": np.hypot(step[..., 0], step[..., 1]).ravel(),
+            })
+            yield pairs[(pairs["sample_id"] != pairs["landmark_id"]) & pairs["dissimilarity"].notna()]
+
+    return items.mapInPandas(compare, "sample_id string, landmark_id string, dissimilarity double, distance double")
+
+
+def coral_landmark_shepard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job: dissimilarity, ordination distance and monotone fit of every sample and landmark.
+
+    The stress over all these pairs is written beside them, as table ``stress``."""
+    path = work_path(spark, base_dir, "landmark_shepard")
+    pairs = monotone_fit(landmark_pairs(community_of(samples_of(spark, base_dir))).checkpoint()).checkpoint()
+    pairs = pairs.select("sample_id", "landmark_id", "dissimilarity", "distance", "fitted")
+    return write_tables({"pairs": pairs, "stress": pairs.agg(stress_of().alias("stress"))}, path)["pairs"]
+
+
 def shepard_of(pairs: DataFrame, community: DataFrame) -> DataFrame:
     """Shepard diagnostics of the stand-in configuration (first two transformed
     values) against the dissimilarities: n_pairs, stress, fit_nonmetric, fit_linear."""
@@ -253,22 +306,14 @@ def shepard_of(pairs: DataFrame, community: DataFrame) -> DataFrame:
     a = pts.select(F.col("sample_id").alias("sample_a"), F.col("p1").alias("a1"), F.col("p2").alias("a2"))
     b = pts.select(F.col("sample_id").alias("sample_b"), F.col("p1").alias("b1"), F.col("p2").alias("b2"))
     p = pairs.filter(F.col("dissimilarity").isNotNull()).join(a, "sample_a").join(b, "sample_b")
-    p = p.select("dissimilarity", F.sqrt((F.col("a1") - F.col("b1")) ** 2 + (F.col("a2") - F.col("b2")) ** 2).alias("d"))
-    # Order by (dissimilarity, d): number the pairs with a distributed sort, then fit
-    # the isotonic regression on the unique positions.
-    keyed = p.select(F.lit(0).alias("_g"), F.struct("dissimilarity", "d").alias("_k"))
-    ranked = rank_within_groups(keyed, "_g", "_k").select(F.col("_rank").cast("double").alias("pos"), F.col("_k.d").alias("d"))
-    model = IsotonicRegression(featuresCol="pos", labelCol="d", predictionCol="h").fit(ranked)
-    fitted = model.transform(ranked)
-    agg = fitted.agg(
-        F.count(F.lit(1)).cast("long").alias("n_pairs"),
-        F.sum((F.col("d") - F.col("h")) ** 2).alias("_num"),
-        F.sum(F.col("d") ** 2).alias("_den"),
-        F.var_pop("d").alias("_vd"), F.var_pop("h").alias("_vh"), F.covar_pop("d", "h").alias("_cdh"),
+    p = p.select("dissimilarity", F.sqrt((F.col("a1") - F.col("b1")) ** 2 + (F.col("a2") - F.col("b2")) ** 2).alias("distance"))
+    agg = monotone_fit(p).agg(
+        F.count(F.lit(1)).cast("long").alias("n_pairs"), stress_of().alias("stress"),
+        F.var_pop("distance").alias("_vd"), F.var_pop("fitted").alias("_vh"), F.covar_pop("distance", "fitted").alias("_cdh"),
     )
-    stress = F.when(F.col("_den") > 0, F.sqrt(F.col("_num") / F.col("_den")))
+    stress = F.col("stress")
     return agg.select(
-        "n_pairs", stress.alias("stress"), (1 - stress * stress).alias("fit_nonmetric"),
+        "n_pairs", "stress", (1 - stress * stress).alias("fit_nonmetric"),
         F.when((F.col("_vd") > 0) & (F.col("_vh") > 0), F.col("_cdh") ** 2 / (F.col("_vd") * F.col("_vh"))).alias("fit_linear"),
     )
 

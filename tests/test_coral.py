@@ -173,3 +173,26 @@ def test_temperature_contrast_against_a_joint_fit(spark):
     assert (row.element, row.genus, row.n_28, row.n_31) == ("Li_Ca", None, 20, 20)
     assert (row.slope_28, row.slope_change, row.t_value) == pytest.approx((fit[1], fit[3], fit[3] / error))
     assert row.p_value == pytest.approx(float(t_two_sided_p(fit[3] / error, 36)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landmark_shepard_against_numpy(spark, folder):
+    """Dissimilarities and fit equal NumPy's, and the plane keeps them better than the two principal axes."""
+    base = data_dir(folder)
+    rows = K.coral_landmark_shepard(spark, base).toPandas()
+    features = {r.sample_id: np.array(r.features) for r in K.community_of(K.samples_of(spark, base)).where("features is not null").collect()}
+    landmarks = sorted(rows["landmark_id"].unique())
+    assert len(landmarks) == min(150, len(features)) and len(rows) == len(features) * len(landmarks) - len(landmarks)
+    a, b = (np.stack([features[i] for i in rows[c]]) for c in ("sample_id", "landmark_id"))
+    assert rows["dissimilarity"].to_numpy() == pytest.approx(np.abs(a - b).sum(1) / (a + b).sum(1))
+
+    def fitted(distance):
+        order, fit = np.lexsort((distance, rows["dissimilarity"])), np.empty(len(rows))
+        fit[order] = isotonic(distance[order])
+        return fit, np.sqrt(np.sum((distance - fit) ** 2) / np.sum(distance**2))
+
+    fit, stress = fitted(rows["distance"].to_numpy())
+    assert rows["fitted"].to_numpy() == pytest.approx(fit, abs=1e-9)
+    everything = np.stack(list(features.values()))
+    axes = np.linalg.svd(everything - everything.mean(0), full_matrices=False)[2][:2].T
+    assert stress <= fitted(np.hypot(*((a - b) @ axes).T))[1]
