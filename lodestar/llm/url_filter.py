@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.text import mix
+from lodestar.llm.text import pieces
 from lodestar.sources import read_table
+from lodestar.sources.sinks import checkpoint_root
 
 #: Host and path that a rule covers, with the host's subdomains; the longest rule that fits wins.
 RULES = {
@@ -24,8 +25,8 @@ RULES = {
 ORDER = 5
 #: Weight of the shorter context's prediction against the counts of the longer one.
 BACKOFF = 4.0
-#: Counters of each model, a power of two. It bounds the models' size whatever the input.
-SLOTS = 1 << 20
+#: Addresses that are scored together, and bytes of them that are handled at once.
+BLOCK, PIECE_BYTES = 10_000, 500_000
 FOLDS = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -43,69 +44,94 @@ def split_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     return pages.withColumn("rule", F.coalesce(*fits))
 
 
-def gram_slots(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of every address, the counters of its n-grams.
+def grams_of(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every character of every address, the n-grams that end with it.
 
-    Returns two tables with a row for each context length from 0 to ``ORDER`` (the
-    character after its context; the context alone) and the address of each column.
+    A character is a byte of UTF-8; the start and the end of an address are two bytes that
+    UTF-8 never has. Returns a table with a row for each length from 0 to ``ORDER`` + 1,
+    the address of each column, and which columns begin an address. An n-gram is its length
+    and its bytes in one number, so different ones never meet.
     """
-    pad = b"\2" * ORDER
-    texts = [pad + (u or "").encode() + b"\3" for u in urls]
-    data = np.frombuffer(pad + b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
+    pad = b"\xfe" * ORDER
+    texts = [pad + (u or "").encode() + b"\xff" for u in urls]
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     sizes = np.array([len(t) for t in texts], np.int64)
     owner = np.repeat(np.arange(len(urls)), sizes)
-    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places = np.arange(len(owner))
-    scored = places - first >= ORDER
-    at = places[scored] + ORDER
-    gram, context = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
-    grams, contexts = [], []
+    places = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(places >= ORDER)
+    gram, grams = np.zeros(len(at), np.int64), [np.zeros(len(at), np.int64)]
     for k in range(ORDER + 1):
-        power = np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64))
-        contexts.append(mix(~context - np.uint64(k)))
-        gram = gram + data[at - k] * power
-        grams.append(mix(gram + np.uint64(k + 1)))
-        context = context + data[at - k - 1] * power
-    mask = np.uint64(SLOTS - 1)
-    return (np.array(grams) & mask).astype(np.int64), (np.array(contexts) & mask).astype(np.int64), owner[scored]
+        gram = gram | data[at - k] << 8 * k
+        grams.append(gram | (k + 1) << 8 * (ORDER + 1))
+    return np.array(grams), owner[at], places[at] == ORDER
 
 
-def train(labelled: DataFrame) -> np.ndarray:
-    """Counts of all n-grams and contexts of rows with ``url`` and ``accepted``: an array of 2 x ``SLOTS``.
+def gram_counts(pages: DataFrame) -> DataFrame:
+    """How often accepted and rejected addresses have each n-gram, for every block that has it too.
 
-    Tasks add up their rows before the shuffle, and a model never has more counters than
-    ``SLOTS``, which bounds what comes to the driver.
+    ``pages`` has ``block``, ``url`` and ``accepted``, which is null for addresses that teach
+    nothing. A block sends each of its n-grams about once, however common it is. N-grams that no
+    teaching address has are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            accepted = batch.column("accepted").to_numpy(zero_copy_only=False).astype(bool)
-            *tables, owner = gram_slots(batch.column("url").to_pylist())
-            for kind in (0, 1):
-                for table in tables:
-                    total[kind] += np.bincount(table[:, accepted[owner] == bool(kind)].reshape(-1), minlength=SLOTS)
-        kinds, slots = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(slots, pa.int32()), pa.array(total[kinds, slots])], ["kind", "slot", "n"])
-
-    rows = labelled.select("url", "accepted").mapInArrow(count, "kind int, slot int, n long").groupBy("kind", "slot").agg(F.sum("n").alias("n")).toArrow()
-    model = np.zeros((2, SLOTS), np.float32)
-    model[rows["kind"].to_numpy(), rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    return model
-
-
-def log_ratio(urls: list[str | None], model: np.ndarray) -> np.ndarray:
-    """Mean log ratio per character of the accepted to the rejected model's probability."""
-    grams, contexts, owner = gram_slots(urls)
+        for batch in pieces(batches, "url", PIECE_BYTES):
+            blocks, block = np.unique(batch.column("block").to_numpy(), return_inverse=True)
+            accepted = np.array([-1 if a is None else int(a) for a in batch.column("accepted").to_pylist()])
+            for k, name in enumerate(blocks):
+                inside = np.flatnonzero(block == k)
+                grams, owner, _ = grams_of(batch.column("url").take(pa.array(inside)).to_pylist())
+                found, place = np.unique(grams, return_inverse=True)
+                place, kind = place.reshape(grams.shape), accepted[inside][owner]
+                n = [np.bincount(place[:, kind == x].reshape(-1), minlength=len(found)) for x in (1, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), name)), pa.array(found), *map(pa.array, n)], ["block", "gram", "good", "bad"])
+
+    counts = pages.select("block", "url", "accepted").mapInArrow(count, "block long, gram long, good long, bad long")
+    everywhere = Window.partitionBy("gram")
+    return counts.withColumns({c: F.sum(c).over(everywhere) for c in ("good", "bad")}).where("good + bad > 0")
+
+
+def log_ratio(urls: list[str | None], known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Mean log ratio per character of the accepted to the rejected model's probability.
+
+    ``known`` has n-grams in ascending order and ``counts`` a row for each model with their counts.
+    """
+    grams, owner, first = grams_of(urls)
+    place = np.minimum(np.searchsorted(known, grams), max(0, len(known) - 1))
+    seen = known[place] == grams if len(known) else np.zeros(grams.shape, bool)
     logs = []
-    for counts in model[::-1]:
+    for row in counts:
+        n = np.where(seen, row[place], 0) if len(known) else np.zeros(grams.shape)
+        # A context is the n-gram that ends one character earlier. At the start of an address that
+        # is the end of another one, and there are as many ends as starts.
+        before = np.roll(n, 1, axis=1)
         chance = np.full(len(owner), 1 / 256)
-        for gram, context in zip(grams, contexts):
-            chance = (counts[gram] + BACKOFF * chance) / (counts[context] + BACKOFF)
+        for k in range(ORDER + 1):
+            context = np.where(first, before[1], before[k]) if k else n[0]
+            chance = (n[k + 1] + BACKOFF * chance) / (context + BACKOFF)
         logs.append(np.log(chance))
     return np.bincount(owner, logs[0] - logs[1], len(urls)) / np.bincount(owner, minlength=len(urls))
 
 
+def score_urls(pages: DataFrame) -> DataFrame:
+    """Add ``score`` to rows with ``url`` and ``accepted``: the models' log ratio.
+
+    The models hold every n-gram of all addresses that teach, so they grow with the input and
+    stay spread over the cluster. Each block of addresses gets the counts of its own n-grams.
+    """
+    checkpoint_root(pages.sparkSession)
+    pages = pages.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK)).checkpoint()
+
+    def score(rows, counts):
+        known, place = np.unique(counts.column("gram").to_numpy(), return_index=True)
+        counts = np.array([counts.column(c).to_numpy()[place] for c in ("good", "bad")])
+        scores = [log_ratio(b.column("url").to_pylist(), known, counts) for b in pieces(rows.to_batches(), "url", PIECE_BYTES)]
+        return rows.append_column("score", pa.array(np.concatenate([*scores, np.empty(0)])))
+
+    blocks = pages.groupBy("block").cogroup(gram_counts(pages).groupBy("block"))
+    return blocks.applyInArrow(score, pages.withColumn("score", F.lit(0.0)).schema).drop("block")
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """A ``verdict`` (allow or block) for every page address.
 
@@ -119,26 +145,20 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """
     judged = split_urls(pages.select("page_id", "url"), rules)
     verdict = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    ruled = judged.where("rule is not null").withColumn("accepted", verdict == "allow")
-    fold = F.pmod(F.xxhash64("page_id"), F.lit(FOLDS)) == 0
-    model = train(ruled.where(~fold))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("score", pa.array(log_ratio(batch.column("url").to_pylist(), model), pa.float64()))
-
-    def scored(df: DataFrame) -> DataFrame:
-        return df.mapInArrow(score, df.withColumn("score", F.lit(0.0)).schema)
+    held = F.pmod(F.xxhash64("page_id"), F.lit(FOLDS)) == 0
+    scored = score_urls(judged.withColumn("accepted", F.when(~held, verdict == "allow"))).drop("url").checkpoint()
 
-    held = scored(ruled.where(fold)).groupBy(F.round("score", 2).alias("score"), "accepted").count().collect()
+    ruled = scored.where("rule is not null").select((verdict == "allow").alias("accepted"), F.when(held, F.round("score", 2)).alias("score"))
+    rows = ruled.groupBy("score", "accepted").count().collect()
+    taught, tested = {r.accepted for r in rows if r.score is None}, [r for r in rows if r.score is not None]
     allow = F.lit(True)
-    kinds = {kind: sum(r["count"] for r in held if r.accepted == kind) for kind in (True, False)}
-    if all(kinds.values()) and model.any(1).all():
-        bounds = sorted({r.score for r in held})
-        kept = [sum((1 if r.accepted else -1) * r["count"] / kinds[r.accepted] for r in held if r.score >= b) for b in bounds]
+    kinds = {kind: sum(r["count"] for r in tested if r.accepted == kind) for kind in (True, False)}
+    if all(kinds.values()) and len(taught) == 2:
+        bounds = sorted({r.score for r in tested})
+        kept = [sum((1 if r.accepted else -1) * r["count"] / kinds[r.accepted] for r in tested if r.score >= b) for b in bounds]
         best = int(np.argmax(kept))
         allow = F.col("score") >= (bounds[best] + bounds[max(0, best - 1)]) / 2
-    result = scored(judged).withColumn("verdict", F.coalesce(verdict, F.when(allow, "allow").otherwise("block")))
+    result = scored.withColumn("verdict", F.coalesce(verdict, F.when(allow, "allow").otherwise("block")))
     return result.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

@@ -1,6 +1,7 @@
 """URL verdicts and embedding links against plain Python."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,6 +39,33 @@ def test_models_tell_addresses_apart(spark):
     assert len(free) == 300 and np.mean([(r.verdict == "allow") == ("garden" in r.host) for r in free]) > 0.98
 
 
+def test_scores_count_every_ngram_apart(spark):
+    """Made-up addresses with thousands of different n-grams, some with rare characters."""
+    rng = np.random.default_rng(11)
+    urls = [f"http://h{rng.integers(1 << 40):x}.{t}/{rng.integers(1 << 60):x}" for t in ("com", "net", "org") * 150] + [None, "", "\2\3\2 é"]
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").repartition(3), {"com/": "allow", "net/": "block"})
+    rows = got.selectExpr("*", "pmod(xxhash64(page_id), 5) = 0 as held").collect()
+    grams, contexts = {"allow": Counter(), "block": Counter()}, {"allow": Counter(), "block": Counter()}
+
+    def steps(url):
+        signs = [-1] * 5 + [*(url or "").encode(), -2]
+        return [[(*signs[i - k: i], signs[i]) for k in range(6)] for i in range(5, len(signs))]
+
+    for r in rows:
+        for gram in (g for step in steps(urls[r.page_id]) for g in step if r.rule and not r.held):
+            grams[r.verdict][gram] += 1
+            contexts[r.verdict][gram[:-1]] += 1
+    for r in rows:
+        ratios = []
+        for step in steps(urls[r.page_id]):
+            chance = {"allow": 1 / 256, "block": 1 / 256}
+            for gram in step:
+                chance = {v: (grams[v][gram] + 4 * c) / (contexts[v][gram[:-1]] + 4) for v, c in chance.items()}
+            ratios.append(math.log(chance["allow"] / chance["block"]))
+        assert r.score == pytest.approx(np.mean(ratios), abs=1e-9)
+    assert len(rows) == len(urls)
+
+
 @pytest.mark.parametrize("group", [40, 4096])
 def test_links_equal_brute_force(spark, group, monkeypatch):
     monkeypatch.setattr(vector_dedup, "GROUP", group)
