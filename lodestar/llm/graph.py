@@ -12,7 +12,7 @@ from lodestar.sources.sinks import checkpoint_root
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
-    ``edges`` has two long columns, ``a`` and ``b``. Returns ``node`` and ``component``
+    ``edges`` has two columns of whole numbers, ``a`` and ``b``. Returns ``node`` and ``component``
     for every node with a link to another one. Works by alternating star contractions:
     every node hands its neighbours the smallest node it knows, until each component is
     a star around its smallest node. All steps are aggregations and joins on nodes; a

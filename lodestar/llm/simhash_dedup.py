@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +22,8 @@ MAX_BITS = 4
 SEED = 42
 #: Most fingerprints that one task compares with each other; larger groups are split.
 GROUP = 4096
+#: Holds every id, and above them a number for each fingerprint that has none.
+NODE = "decimal(20,0)"
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -84,22 +87,25 @@ def fingerprint_groups(found: DataFrame, max_bits: int = MAX_BITS, group: int =
     """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked; the component
-    is named by the smallest ``doc_id`` that can be reached. Equal fingerprints are
+    is named by the smallest ``doc_id`` that can be reached. Rows without an id link others
+    like any row; a component in which no row has an id has a null name. Equal fingerprints are
     compared once. Segments are as long as the number of fingerprints allows (about its
     logarithm in bits), which changes the work but never the links. Each table entry
     returns links to one row of every linked set, not all pairs; entries with many
     fingerprints are split over tasks.
     """
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
+    stand_in = (F.col("fingerprint") + F.lit(Decimal(1 << 64))).cast(NODE)
+    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").cast(NODE).alias("node")).withColumn("node", F.coalesce("node", stand_in)).checkpoint()
     segments = max(2, min(max_bits, 64 // max(16, distinct.count().bit_length())))
     entries = distinct.select("fingerprint", "node", F.explode(segment_keys(F.col("fingerprint"), segments, max_bits)).alias("key"))
     entries = split_groups(entries.select("key.*", "fingerprint", "node"), ["segment", "value"], F.col("fingerprint"), group)
-    met = entries.groupBy("segment", "value", "tiles").agg(F.collect_list("fingerprint").alias("fingerprints"), F.collect_list("node").alias("nodes"))
+    met = entries.groupBy("segment", "value", "tiles").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("fingerprints")
-            prints, nodes = (batch.column(c).flatten().to_numpy() for c in ("fingerprints", "nodes"))
+            lists = batch.column("members")
+            prints, nodes = lists.flatten().flatten()
+            prints = prints.to_numpy()
             sizes = np.diff(lists.offsets.to_numpy())
             owner = np.repeat(np.arange(len(sizes)), sizes)
             left, right = [], []
@@ -112,11 +118,11 @@ def fingerprint_groups(found: DataFrame, max_bits: int = MAX_BITS, group: int =
             if left:
                 roots = local_roots(len(prints), np.concatenate(left), np.concatenate(right))
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[roots[linked]])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(roots[linked]))], ["a", "b"])
 
-    edges = met.where(F.size("nodes") > 1).select("fingerprints", "nodes").mapInArrow(links, "a long, b long")
+    edges = met.where(F.size("members") > 1).select("members").mapInArrow(links, f"a {NODE}, b {NODE}")
     components = connected_components(edges)
-    named = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    named = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").try_cast("long").alias("component_id"))
     return found.join(named, "fingerprint")
 
 
@@ -124,8 +130,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
     Documents without words all have fingerprint zero and are linked like any others.
-    Ids should not be null; a document without an id keeps a row and is never the name
-    of a component that has ids.
+    A document without an id keeps its row and its links; ``component_id`` is null only where
+    no linked document has an id.
     """
     checkpoint_root(docs.sparkSession)
     groups = fingerprint_groups(fingerprints(docs, words).checkpoint(), max_bits)

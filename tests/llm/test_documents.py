@@ -146,6 +146,14 @@ def test_fingerprints_within_four_bits_are_linked(spark, group):
     assert {r.doc_id: r.component_id for r in got.collect()} == expected
 
 
+def test_fingerprints_without_ids_keep_links_apart(spark):
+    """Several fingerprints share table entries; the second has no id and alone links the first to the third."""
+    far = 0x0F0F << 40
+    prints = [(7, 0), (None, 0b1111), (5, 0b11111111), (2**63 - 1, far), (3, far | 1), (None, far | 3), (None, 0x5A5A5A5A << 20)]
+    got = simhash_dedup.fingerprint_groups(spark.createDataFrame(prints, "doc_id long, fingerprint long").coalesce(1))
+    assert {r.fingerprint: r.component_id for r in got.collect()} == dict(zip([p for _, p in prints], [5, 5, 5, 3, 3, 3, None]))
+
+
 def test_quality_counts(docs, rows):
     got = by_id(quality_rules.check_quality(docs))
     for i, text, *_ in rows:
