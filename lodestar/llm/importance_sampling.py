@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.llm.order import running_total
-from lodestar.llm.text import BLANK, Texts, combine, pieces, span_hashes, texts_of
+from lodestar.llm.text import BLANK, Texts, combine, pieces, row_key, span_hashes, texts_of
 from lodestar.sources import read_table
 
 #: Hashed n-gram buckets of each generative model, a power of two.
@@ -117,7 +117,7 @@ def sample_size(weights: DataFrame) -> int:
     return int(n[int(np.argmax(caught - LOSS * lost)):].sum())
 
 
-def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED, carried: tuple[str, ...] = ()) -> DataFrame:
     """Draw documents without replacement, each in proportion to its importance weight.
 
     The weight of a document is the ratio of two generative models of hashed n-grams: one
@@ -126,7 +126,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> DataFrame:
     draws such a sample. The number k comes from labelled documents that the target model
     has not seen (one in five by id). The top k are found by a distributed sort.
 
-    Returns ``doc_id``, ``log_weight``, ``key`` (with the noise) and ``kept``. A null or
+    Returns ``doc_id``, the ``carried`` columns, ``log_weight``, ``key`` (with the noise) and ``kept``. A null or
     empty text has log weight 0. The noise depends on the id and the seed only, so reruns
     agree. Without labels both models are alike and all documents are kept.
     """
@@ -136,15 +136,17 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = SEED) -> DataFrame:
     targets = np.array([r.doc_id for r in wanted.select("doc_id").collect() if r.doc_id is not None], np.int64)
     ratio = train(docs, targets) if len(targets) else np.zeros(BUCKETS)
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    weights = log_weights(docs.select("doc_id", "text"), ratio).withColumn("key", F.col("log_weight") - F.log(-F.log(even)))
+    weights = log_weights(docs.select("doc_id", "text", *carried), ratio).withColumn("key", F.col("log_weight") - F.log(-F.log(even)))
     ranked = running_total(weights, [F.col("key").desc(), "doc_id"], F.lit(1), "rank")
     size = sample_size(ranked.join(known.where(held).select("doc_id", "good"), "doc_id", "left"))
-    return ranked.select("doc_id", "log_weight", "key", (F.col("rank") < size).alias("kept"))
+    return ranked.select("doc_id", *carried, "log_weight", "key", (F.col("rank") < size).alias("kept"))
 
 
 def documents_like_good_ones(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that importance resampling draws."""
-    return docs.join(resample(docs, labels).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents that importance resampling draws; each row is judged by itself, whatever its id."""
+    docs = docs.withColumn("_row", row_key("doc_id", "text"))
+    kept = resample(docs, labels, carried=("_row",)).where("kept").select("_row").distinct()
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def document_resampling(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.text import LOWER, Texts, pieces, texts_of
+from lodestar.llm.text import LOWER, Texts, pieces, row_key, texts_of
 from lodestar.sources import read_table
 
 LANGUAGES = ("en", "de", "fr", "es")
@@ -82,7 +82,7 @@ def _shares(counts: list[Column], wider: list[Column], weight: float = PRIOR_WEI
     return [(n + weight * share) / (total + weight) for n, share in zip(counts, wider)]
 
 
-def identify_languages(docs: DataFrame, origins: DataFrame, languages=LANGUAGES, least: float = LEAST_PROBABILITY) -> DataFrame:
+def identify_languages(docs: DataFrame, origins: DataFrame, languages=LANGUAGES, least: float = LEAST_PROBABILITY, carried: tuple[str, ...] = ()) -> DataFrame:
     """The most probable language of each document, by Bayes' rule over four kinds of evidence.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` (declared with the document) and
@@ -97,12 +97,12 @@ def identify_languages(docs: DataFrame, origins: DataFrame, languages=LANGUAGES,
       smoothed by those of all documents.
 
     The last three are counts, grouped over all documents, of the language that the text
-    alone suggests. Returns ``doc_id``, ``language`` (null if none fits), ``probability``
-    and ``kept``. A document is not kept if no language reaches ``least``, or if it has no
+    alone suggests. Returns ``doc_id``, the ``carried`` columns, ``language`` (null if none fits),
+    ``probability`` and ``kept``. A document is not kept if no language reaches ``least``, or if it has no
     letters (null and empty texts included).
     """
     names = [*languages, "other"]
-    scored = text_likelihoods(docs.select("doc_id", "text", "lang", "source"), train_text_model(docs, languages))
+    scored = text_likelihoods(docs.select("doc_id", "text", "lang", "source", *carried), train_text_model(docs, languages))
     scored = scored.join(origins.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").checkpoint()
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
     host = F.coalesce("host", "source", F.lit(""))
@@ -141,7 +141,7 @@ def identify_languages(docs: DataFrame, origins: DataFrame, languages=LANGUAGES,
     joined = joined.withColumn("logs", logs).withColumn("top", F.array_max("logs"))
     total = F.aggregate("logs", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("top")))
     name = F.element_at(F.array(*[F.lit(x) for x in languages], F.lit(None)), F.array_position("logs", F.col("top")).cast("int"))
-    result = joined.select("doc_id", F.when(F.col("letters") > 0, name).alias("language"), (1 / total).alias("probability"))
+    result = joined.select("doc_id", *carried, F.when(F.col("letters") > 0, name).alias("language"), (1 / total).alias("probability"))
     return result.withColumn("kept", F.col("language").isNotNull() & (F.col("probability") >= least))
 
 
@@ -160,9 +160,10 @@ def page_origins(pages: DataFrame) -> DataFrame:
 
 
 def documents_in_known_languages(docs: DataFrame, pages: DataFrame) -> DataFrame:
-    """The documents whose language is one of the known ones."""
-    kept = identify_languages(docs, page_origins(pages)).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents whose language is one of the known ones; each row is judged by itself, whatever its id."""
+    docs = docs.withColumn("_row", row_key("doc_id", "text", "lang", "source"))
+    kept = identify_languages(docs, page_origins(pages), carried=("_row",)).where("kept").select("_row").distinct()
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

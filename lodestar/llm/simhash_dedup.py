@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.graph import connected_components, local_roots, split_groups
-from lodestar.llm.text import pieces, texts_of
+from lodestar.llm.text import pieces, row_key, texts_of
 from lodestar.sources import read_table
 from lodestar.sources.sinks import checkpoint_root
 
@@ -22,12 +21,10 @@ MAX_BITS = 4
 SEED = 42
 #: Most fingerprints that one task compares with each other; larger groups are split.
 GROUP = 4096
-#: Holds every id, and above them a number for each fingerprint that has none.
-NODE = "decimal(20,0)"
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint``, 64 bits as a long, of every whole text.
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``carried`` columns and ``fingerprint``, 64 bits as a long, of every whole text.
 
     The text is lower-cased (A-Z), cut into words and into shingles of ``words`` words
     joined by one space, repeats included; a text with fewer words is one shingle. A bit
@@ -53,9 +50,10 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                 bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
                 votes = bits.sum(0, dtype=np.int64) * 2 > n
                 found[k] = np.packbits(votes).view(">u8")[0]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found.view(np.int64))], [*kept, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    kept = ["doc_id", *carried]
+    return docs.select(*kept, "text").mapInArrow(compute, docs.select(*kept, F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
 def segment_keys(fingerprint: Column, segments: int, max_bits: int) -> Column:
@@ -84,28 +82,27 @@ def segment_keys(fingerprint: Column, segments: int, max_bits: int) -> Column:
 
 
 def fingerprint_groups(found: DataFrame, max_bits: int = MAX_BITS, group: int = GROUP) -> DataFrame:
-    """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``.
+    """Add ``component_id`` and ``root`` to rows with ``doc_id`` and ``fingerprint``.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked; the component
-    is named by the smallest ``doc_id`` that can be reached. Rows without an id link others
+    is named by the smallest ``doc_id`` that can be reached. As ids may be repeated, ``root``, the
+    smallest fingerprint that can be reached, is what tells components apart. Rows without an id link others
     like any row; a component in which no row has an id has a null name. Equal fingerprints are
     compared once. Segments are as long as the number of fingerprints allows (about its
     logarithm in bits), which changes the work but never the links. Each table entry
     returns links to one row of every linked set, not all pairs; entries with many
     fingerprints are split over tasks.
     """
-    stand_in = (F.col("fingerprint") + F.lit(Decimal(1 << 64))).cast(NODE)
-    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").cast(NODE).alias("node")).withColumn("node", F.coalesce("node", stand_in)).checkpoint()
+    distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
     segments = max(2, min(max_bits, 64 // max(16, distinct.count().bit_length())))
-    entries = distinct.select("fingerprint", "node", F.explode(segment_keys(F.col("fingerprint"), segments, max_bits)).alias("key"))
-    entries = split_groups(entries.select("key.*", "fingerprint", "node"), ["segment", "value"], F.col("fingerprint"), group)
-    met = entries.groupBy("segment", "value", "tiles").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+    entries = distinct.select("fingerprint", F.explode(segment_keys(F.col("fingerprint"), segments, max_bits)).alias("key"))
+    entries = split_groups(entries.select("key.*", "fingerprint"), ["segment", "value"], F.col("fingerprint"), group)
+    met = entries.groupBy("segment", "value", "tiles").agg(F.collect_list("fingerprint").alias("fingerprints"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("members")
-            prints, nodes = lists.flatten().flatten()
-            prints = prints.to_numpy()
+            lists = batch.column("fingerprints")
+            prints = lists.flatten().to_numpy()
             sizes = np.diff(lists.offsets.to_numpy())
             owner = np.repeat(np.arange(len(sizes)), sizes)
             left, right = [], []
@@ -118,11 +115,13 @@ def fingerprint_groups(found: DataFrame, max_bits: int = MAX_BITS, group: int =
             if left:
                 roots = local_roots(len(prints), np.concatenate(left), np.concatenate(right))
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
-                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(linked)), nodes.take(pa.array(roots[linked]))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[roots[linked]])], ["a", "b"])
 
-    edges = met.where(F.size("members") > 1).select("members").mapInArrow(links, f"a {NODE}, b {NODE}")
-    components = connected_components(edges)
-    named = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").try_cast("long").alias("component_id"))
+    edges = met.where(F.size("fingerprints") > 1).select("fingerprints").mapInArrow(links, "a long, b long")
+    components = connected_components(edges).withColumnsRenamed({"node": "fingerprint", "component": "root"})
+    rooted = distinct.join(components, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    named = rooted.join(names, "root").select("fingerprint", "component_id", "root")
     return found.join(named, "fingerprint")
 
 
@@ -139,9 +138,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each linked group the one with the smallest id stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents without near-duplicates: of each linked group the one with the smallest id stays.
+
+    One without an id stays only if no other in its group has one. Different texts that share an id
+    are different documents.
+    """
+    checkpoint_root(docs.sparkSession)
+    docs = docs.withColumn("_row", row_key("doc_id", "text"))
+    groups = fingerprint_groups(fingerprints(docs, carried=("_row",)).checkpoint())
+    first = groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("_row").alias("_row"))
+    return docs.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.order import running_total
-from lodestar.llm.text import pieces, texts_of
+from lodestar.llm.text import pieces, row_key, texts_of
 from lodestar.sources import read_table
 from lodestar.sources.sinks import checkpoint_root
 
@@ -104,10 +104,12 @@ def mix_sources(docs: DataFrame, schedule=SCHEDULE, most: int = MOST_REPEATS, se
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents in the order in which training reads them; one read n times has n rows.
 
-    Ids should be unique; rows without one are left out. The columns are those of ``docs``.
+    Rows that share an id are read equally often; one without an id is told by its text and source.
+    The columns are those of ``docs``.
     """
-    readings = mix_sources(docs).groupBy("doc_id").agg(F.max("positions").alias("positions"))
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(readings, "doc_id")
+    ids = F.coalesce("doc_id", row_key("text", "source")).alias("doc_id")
+    readings = mix_sources(docs.select(ids, "source", "text")).groupBy("doc_id").agg(F.max("positions").alias("positions"))
+    rows = docs.select(ids, F.struct(*docs.columns).alias("row")).join(readings, "doc_id")
     rows = rows.select("doc_id", "row", F.explode("positions").alias("position"))
     return rows.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id").select("row.*")
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -99,6 +101,11 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data, bounds - bounds[0])
 
 
+def row_key(*columns: str) -> Column:
+    """A 64-bit number that tells rows apart by these columns, also where some are null or an id is repeated."""
+    return F.xxhash64(*[F.xxhash64(c) for c in columns])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in one piece have about ``size`` bytes (or are a single text)."""
     for batch in batches:
