@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from lodestar.functions.geo import (
     bearing_360, convergence_components, great_circle_km, signed_azimuth, slip_vector, trench_components, vincenty_km_np,
 )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from lodestar.operators.nmds import isotonic, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_two_sided_p
 from lodestar.plans import coral as K

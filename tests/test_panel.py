@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from lodestar.operators.window import directional_rank, period_change
 from lodestar.plans import dashboard as D
 from lodestar.plans import outlook
