@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from table_checks import data_dir
 
+
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="lodestar-test-ckpt-")
