@@ -1,4 +1,4 @@
-"""Running totals over a sorted distributed table."""
+"""Running totals and ranks over a sorted distributed table."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,35 @@ def running_total(df: DataFrame, order: list[Column | str], amount: Column, name
             done = int(sums[-1]) if len(sums) else done
 
     return rows.mapInArrow(number, schema)
+
+
+def rank_in_group(df: DataFrame, group: str, order: list[Column | str], name: str = "rank") -> DataFrame:
+    """Add ``name``: how many rows of the same ``group`` sort before the row.
+
+    ``group`` is a column without nulls. Rows are range-sorted by group and ``order``, so a large group is
+    spread over many partitions. The driver sees the first and last group of
+    each partition and how many rows the last one has there. An empty table gives an empty result.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint().withColumn(name, F.monotonically_increasing_id())  # splits rows that are equal in all else
+    rows = rows.repartitionByRange(group, *order, name).sortWithinPartitions(group, *order, name).checkpoint()
+    sizes = rows.groupBy(F.spark_partition_id().alias("part"), F.col(group).alias("group")).agg(F.count("*").alias("n"))
+    ends = sizes.groupBy("part").agg(F.min("group").alias("first"), F.max(F.struct("group", "n")).alias("last"))
+    starts, group_before, n = {}, None, 0
+    for part, first, last in sorted(ends.collect()):
+        starts[part] = n if first == group_before else 0
+        group_before, n = last.group, last.n + (starts[part] if first == last.group else 0)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, done = None, starts.get(TaskContext.get().partitionId(), 0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(group)
+            new = np.concatenate([[now is not None and keys[0] != now], pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)])
+            places = np.arange(len(keys))
+            since = np.maximum.accumulate(np.where(new, places, -done))
+            now, done = keys[-1], int(len(keys) - since[-1])
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(places - since, pa.int64()))
+
+    return rows.mapInArrow(number, rows.schema)
