@@ -20,9 +20,11 @@ def brute_force(texts, span):
     return found
 
 
-@pytest.mark.parametrize("span", [3, 7, 35])
-def test_equals_brute_force(spark, span):
+@pytest.mark.parametrize("span, batch, block", [(3, 500, 300), (7, 8_000_000, 300), (35, 3000, 5000), (35, 8_000_000, 16_000_000)])
+def test_equals_brute_force(spark, span, batch, block, monkeypatch):
     """Made-up texts that share passages of many lengths, around the shortest that counts."""
+    monkeypatch.setattr(substring_dedup, "BATCH_BYTES", batch)
+    monkeypatch.setattr(substring_dedup, "BLOCK_WORDS", block)
     rng = np.random.default_rng(span)
     shared = [" ".join(f"p{rng.integers(10**9)}" for _ in range(n)) for n in (span - 1, span, span + 1, 2 * span, 5 * span)]
     texts = [None, "", " \n ", "same " * 200, "a b c " * 50, " ".join("xy"[int(b)] for b in rng.integers(0, 2, 400)), "é \x1c Ü " * 40]
@@ -40,7 +42,7 @@ def test_equals_brute_force(spark, span):
     assert [got[i] for i in range(len(texts))] == brute_force(texts, span)
 
 
-def test_rows_with_one_id(spark, odd_dir):
+def test_rows_with_one_id(spark):
     text = " ".join(map(str, range(50)))
     rows = [(None, text), (None, text), (1, "a " + text), (2, None), (2, text[:40])]
     got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
