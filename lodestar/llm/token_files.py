@@ -208,7 +208,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         yield pa.RecordBatch.from_pylist([dict(zip(("file", "path", "documents", "ids"), x)) for x in done], pa.schema([("file", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]))
 
     encoded = docs.mapInArrow(encode, "file int, doc_id long, ids binary")
-    dealt = encoded.repartition(len(cuts) + 1, "file").sortWithinPartitions("file", "doc_id", "ids")
+    dealt = encoded.repartitionById(len(cuts) + 1, F.col("file")).sortWithinPartitions("file", "doc_id", "ids")
     return dealt.mapInArrow(write, "file int, path string, documents long, ids long").checkpoint()
 
 

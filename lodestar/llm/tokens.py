@@ -54,7 +54,7 @@ class WordTokenizer:
         plain: set[bytes] = set()
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem.decode().isalpha():
+            if stem.decode().lower().isalpha():  # some capitals become a letter and a mark, which joins punctuation
                 if stem not in known:
                     plain.add(stem)
                 if stem != word:
