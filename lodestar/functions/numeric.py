@@ -31,6 +31,11 @@ def parse_double(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:
     return F.when(cond, F.lit(None).cast("double")).when(t.rlike(NUMBER), finite_or_null(t.try_cast("double")))
 
 
+def parse_int(text) -> Column:
+    """Like ``parse_double``, without the decimals; NULL for what a 32-bit integer cannot hold."""
+    return parse_double(text, ()).try_cast("int")
+
+
 def is_missing_text(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:
     """True when the trimmed text is NULL, empty or one of ``missing_tokens``."""
     t = F.trim(col_of(text))
@@ -77,8 +82,8 @@ def grid_key(c, decimals: int = 2) -> Column:
 def decimal_year_to_date(t) -> Column:
     """Decimal year to a calendar date: 1 January of floor(t) plus round(frac * days)
     days (half to even), days being 366 in Gregorian leap years, else 365. The result
-    can roll into the next year."""
-    t = col_of(t)
+    can roll into the next year. NULL outside the years 0 to 9999."""
+    t = F.when((col_of(t) >= 0) & (col_of(t) < 10_000), col_of(t))
     year = F.floor(t).cast("int")
     frac = t - F.floor(t)
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)

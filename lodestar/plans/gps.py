@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import bearing_360, convergence_components, trench_components
-from lodestar.functions.numeric import decimal_year_to_date, parse_double, wrap_360
+from lodestar.functions.numeric import decimal_year_to_date, parse_double, parse_int, wrap_360
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.operators.reshape import melt, unique_by_key
 from lodestar.plans.slip import attach_strike, plates_for_join, slab_strike_clean, trench_nodes
@@ -44,7 +44,7 @@ def typed_fields(fields) -> list:
         if name in TEXT_FIELDS:
             out.append(v.alias(name))
         elif name in INT_FIELDS:
-            out.append(parse_double(v, ()).cast("int").alias(name))
+            out.append(parse_int(v).alias(name))
         else:
             out.append(parse_double(v, ()).alias(name))
     return out
@@ -172,6 +172,7 @@ def _num(t: str) -> str:
 
 
 def _date(t: str) -> str:
+    t = f"(CASE WHEN {t} >= 0 AND {t} < 10000 THEN {t} END)"
     y = f"CAST(floor({t}) AS INTEGER)"
     leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
     days = f"CASE WHEN {leap} THEN 366 ELSE 365 END"
@@ -179,7 +180,7 @@ def _date(t: str) -> str:
 
 
 _FIELD_SQL = ", ".join(
-    (f"f[{i + 1}] AS {n}" if n in TEXT_FIELDS else (f"CAST({_num(f'f[{i + 1}]')} AS INTEGER) AS {n}" if n in INT_FIELDS else f"{_num(f'f[{i + 1}]')} AS {n}"))
+    (f"f[{i + 1}] AS {n}" if n in TEXT_FIELDS else (f"TRY_CAST(trunc({_num(f'f[{i + 1}]')}) AS INTEGER) AS {n}" if n in INT_FIELDS else f"{_num(f'f[{i + 1}]')} AS {n}"))
     for i, n in enumerate(GPS_FIELDS)
 )
 STATIONS_CTES = f"""sp AS (SELECT string_split_regex(trim(line), '\\s+') AS f FROM gps_lines),

@@ -11,6 +11,8 @@ constants state the same results in plain SQL over the raw tables, for testing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +94,7 @@ def clean_wide_panel(wide: DataFrame, series_names: dict[str, str], drop_all_mis
     """Clean a raw wide export into the long panel.
 
     Text is trimmed; footer and blank rows (no country code) are dropped, and with
-    ``drop_all_missing`` so are rows whose ten cells are all missing. Exact repeats
+    ``drop_all_missing`` so are rows whose ten cells are all missing (unreadable text is not missing). Exact repeats
     count once; a (country_code, series_code) pair still on several rows is
     quarantined. Series are renamed by code, countries by ``COUNTRY_RENAMES``; the
     kept rows are melted to one row per year with NULL for a missing cell.
@@ -101,11 +103,8 @@ def clean_wide_panel(wide: DataFrame, series_names: dict[str, str], drop_all_mis
     """
     t = trimmed_wide(wide).filter(F.col("country_code").isNotNull() & (F.col("country_code") != ""))
     if drop_all_missing:
-        any_value = None
-        for c in YEAR_COLUMNS:
-            present = parse_double(c, MISSING_TOKENS).isNotNull()
-            any_value = present if any_value is None else any_value | present
-        t = t.filter(any_value)
+        missing = [is_missing_text(c, MISSING_TOKENS) for c in YEAR_COLUMNS]
+        t = t.filter(~reduce(and_, missing))
     split = unique_by_key(t, ["country_code", "series_code"])
     kept = split.kept.select(
         recode("country_name", COUNTRY_RENAMES).alias("country_name"),
@@ -484,7 +483,7 @@ def _sql_case(col: str, mapping: dict[str, str], default: str) -> str:
 
 def _panel_ctes(table: str, series_names: dict[str, str], drop_all_missing: bool, name: str) -> str:
     trims = ", ".join(f"trim({c}) AS {c}" for c in TEXT_COLUMNS + YEAR_COLUMNS)
-    all_missing = " AND ".join(f"({_sql_num(c)}) IS NULL" for c in YEAR_COLUMNS)
+    all_missing = " AND ".join(f"coalesce({c}, '') IN ('', '..')" for c in YEAR_COLUMNS)
     extra = f" AND NOT ({all_missing})" if drop_all_missing else ""
     unions = " UNION ALL ".join(
         f"SELECT country_name, country_code, series_name, series_code, {y} AS year, {_sql_num(f'y{y}')} AS value FROM {name}_named"

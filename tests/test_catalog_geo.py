@@ -238,3 +238,14 @@ def test_cell_summary_counts_each_event_and_station_once(spark):
         "sta string, lon double, lat double, velocity_type string, velocity double")
     rows = sorted((tuple(r) for r in cell_summary(obliquity, profile).collect()), key=lambda r: r[:2])
     assert rows == [(-1, 40, 1, 0, 0.0, 0, None, None), (143, 40, 2, 1, 0.5, 2, 3.5, None), (144, 40, 0, 0, None, 1, None, 7.0)]
+
+
+def test_numbers_out_of_range_are_null(spark):
+    """Made-up station lines with numbers that no integer or calendar holds."""
+    def line(sta, t_1, t_m, n):
+        return " ".join([sta, "L", t_1, t_m, "1", "1", "1", n, *["0.01"] * 15, "3", "40", "-170", "5"])
+
+    lines = [line("A", "2019.5", "1e12", "3000000000000"), line("B", "-4", "NaN", "7"), line("C", "2020.9999", "1e400", "x")]
+    stations, _ = G.ingest_split(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
+    got = {r.sta: (str(r.date_1), r.date_m, r.n, r.lon) for r in stations.collect()}
+    assert got == {"A": ("2019-07-02", None, None, 190.0), "B": ("None", None, 7, 190.0), "C": ("2021-01-01", None, None, 190.0)}

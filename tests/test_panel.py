@@ -120,3 +120,13 @@ def test_cross_filter_all_members_keeps_everything(spark, small_dir):
     assert {r.country_code for r in views["peer_yoy"].select("country_code").distinct().collect()} == {"SGP"}
     # focus YoY relates on series name only, so the series stays whole.
     assert views["focus_yoy"].count() == tables["focus_yoy"].filter(F.col("series_name") == "PM2.5").count()
+
+
+def test_unreadable_cells_are_not_missing(spark):
+    """Made-up rows: one with ten missing cells, one whose only filled cell is no number."""
+    cells = ["", " .. ", None] + [".."] * 7
+    rows = [("A", "AAA", "s", "S.1", *cells), ("B", "BBB", "s", "S.1", *cells[:9], "n/a"), ("C", "CCC", "s", "S.1", *cells[:9], " 2.5")]
+    wide = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in P.TEXT_COLUMNS + P.YEAR_COLUMNS))
+    got = P.clean_wide_panel(wide, {}, True).kept.select("country_code", "year", "value").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(c, y, 2.5 if (c, y) == ("CCC", 2020) else None) for c in ("BBB", "CCC") for y in range(2011, 2021)], key=str)
