@@ -3,6 +3,8 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_double(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:
     """Trimmed text to a finite double; empty text, listed tokens, NaN, infinities and
     anything that is not in decimal or exponent notation give NULL."""
-    t = F.trim(col_of(text))
-    cond = t.isNull() | (t == "")
-    for tok in missing_tokens:
-        cond = cond | (t == tok)
-    return F.when(cond, F.lit(None).cast("double")).when(t.rlike(NUMBER), finite_or_null(t.try_cast("double")))
+    number = F.regexp_extract(F.trim(col_of(text)), NUMBER, 0)  # empty without a match
+    for token in filter(re.compile(NUMBER).match, missing_tokens):
+        number = F.nullif(number, F.lit(token))
+    value = number.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_int(text) -> Column:
@@ -38,11 +40,7 @@ def parse_int(text) -> Column:
 
 def is_missing_text(text, missing_tokens: tuple[str, ...] = ("..",)) -> Column:
     """True when the trimmed text is NULL, empty or one of ``missing_tokens``."""
-    t = F.trim(col_of(text))
-    cond = t.isNull() | (t == "")
-    for tok in missing_tokens:
-        cond = cond | (t == tok)
-    return cond
+    return F.coalesce(F.trim(col_of(text)), F.lit("")).isin("", *missing_tokens)
 
 
 def round_half_away(c, digits: int) -> Column:
