@@ -8,15 +8,15 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import col_of, round_half_away
+from lodestar.operators.isotonic import monotone_fit
 from lodestar.operators.nmds import bray_curtis_matrix, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_test_p
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
-from lodestar.operators.quantiles import describe_long, rank_within_groups
+from lodestar.operators.quantiles import describe_long
 from lodestar.operators.reshape import join_null_safe, melt, unique_by_key
 from lodestar.sources.sinks import work_path, write_tables
 from lodestar.sources.tables import read_table
@@ -252,14 +252,11 @@ def coral_landmark_nmds(spark: SparkSession, base_dir: str) -> DataFrame:
     return landmark_ordination(community_of(samples_of(spark, base_dir)))
 
 
-def monotone_fit(pairs: DataFrame) -> DataFrame:
+def monotone_distances(pairs: DataFrame) -> DataFrame:
     """Add ``fitted``, the least-squares non-decreasing fit of ``distance`` in the order of
-    (dissimilarity, distance). A distributed sort numbers the pairs, so that each has a position of its own."""
+    (dissimilarity, distance)."""
     rest = [c for c in pairs.columns if c not in ("dissimilarity", "distance")]
-    keyed = pairs.select(F.lit(0).alias("_g"), F.struct("dissimilarity", "distance", *rest).alias("_k"))
-    ranked = rank_within_groups(keyed, "_g", "_k").select(F.col("_rank").cast("double").alias("_position"), "_k.*")
-    model = IsotonicRegression(featuresCol="_position", labelCol="distance", predictionCol="fitted").fit(ranked)
-    return model.transform(ranked).drop("_position")
+    return monotone_fit(pairs, ["dissimilarity", "distance", *rest], "distance")
 
 
 def stress_of() -> Column:
@@ -294,7 +291,7 @@ def coral_landmark_shepard(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The stress over all these pairs is written beside them, as table ``stress``."""
     path = work_path(spark, base_dir, "landmark_shepard")
-    pairs = monotone_fit(landmark_pairs(community_of(samples_of(spark, base_dir))).checkpoint()).checkpoint()
+    pairs = monotone_distances(landmark_pairs(community_of(samples_of(spark, base_dir))).checkpoint()).checkpoint()
     pairs = pairs.select("sample_id", "landmark_id", "dissimilarity", "distance", "fitted")
     return write_tables({"pairs": pairs, "stress": pairs.agg(stress_of().alias("stress"))}, path)["pairs"]
 
@@ -307,7 +304,7 @@ def shepard_of(pairs: DataFrame, community: DataFrame) -> DataFrame:
     b = pts.select(F.col("sample_id").alias("sample_b"), F.col("p1").alias("b1"), F.col("p2").alias("b2"))
     p = pairs.filter(F.col("dissimilarity").isNotNull()).join(a, "sample_a").join(b, "sample_b")
     p = p.select("dissimilarity", F.sqrt((F.col("a1") - F.col("b1")) ** 2 + (F.col("a2") - F.col("b2")) ** 2).alias("distance"))
-    agg = monotone_fit(p).agg(
+    agg = monotone_distances(p).agg(
         F.count(F.lit(1)).cast("long").alias("n_pairs"), stress_of().alias("stress"),
         F.var_pop("distance").alias("_vd"), F.var_pop("fitted").alias("_vh"), F.covar_pop("distance", "fitted").alias("_cdh"),
     )
