@@ -15,10 +15,11 @@ from lodestar.functions.numeric import col_of, round_half_away
 from lodestar.operators.isotonic import monotone_fit
 from lodestar.operators.nmds import bray_curtis_matrix, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_test_p
+from lodestar.operators.ordination import refine_ordination
 from lodestar.operators.pca import grouped_pca, intrinsic_dimension
 from lodestar.operators.quantiles import describe_long
 from lodestar.operators.reshape import join_null_safe, melt, unique_by_key
-from lodestar.sources.sinks import work_path, write_tables
+from lodestar.sources.sinks import checkpoint_root, work_path, write_tables
 from lodestar.sources.tables import read_table
 
 # Columns of the sample table, in order.
@@ -252,6 +253,35 @@ def coral_landmark_nmds(spark: SparkSession, base_dir: str) -> DataFrame:
     return landmark_ordination(community_of(samples_of(spark, base_dir)))
 
 
+def full_ordination(community: DataFrame, seed: int = NMDS_SEED) -> tuple[DataFrame, list[float]]:
+    """Two axes for all samples, fitted together: the landmark ordination is where the fit starts.
+
+    Also returns the stress of the start and after each step."""
+    items = community.filter(F.col("features").isNotNull()).checkpoint()
+    start = landmark_ordination(items, seed=seed).select("sample_id", F.col("NMDS1").alias("x"), F.col("NMDS2").alias("y"))
+    placed, stresses = refine_ordination(items.join(start, "sample_id").select(F.col("sample_id").alias("id"), "features", "x", "y"), seed)
+    points = placed.select(F.col("id").alias("sample_id"), F.col("x").alias("NMDS1"), F.col("y").alias("NMDS2"))
+    return items.select("sample_id", "species", "pCO2_groups").join(points, "sample_id"), stresses
+
+
+def write_ordination(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Job: write the ordination of all samples (``points``) and the stress after each step of its fit (``steps``)."""
+    checkpoint_root(spark)
+    points, stresses = full_ordination(community_of(samples_of(spark, base_dir)))
+    steps = spark.createDataFrame(list(enumerate(stresses)), "step int, stress double").coalesce(1)
+    return write_tables({"points": points, "steps": steps}, work_path(spark, base_dir, "ordination"))
+
+
+def coral_ordination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two ordination axes of every complete sample, with species and pCO2 group."""
+    return write_ordination(spark, base_dir)["points"]
+
+
+def coral_ordination_stress_by_iteration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stress of the landmark ordination (step 0) and after each step of the fit to all samples."""
+    return write_ordination(spark, base_dir)["steps"]
+
+
 def monotone_distances(pairs: DataFrame) -> DataFrame:
     """Add ``fitted``, the least-squares non-decreasing fit of ``distance`` in the order of
     (dissimilarity, distance)."""
