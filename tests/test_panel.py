@@ -35,7 +35,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(P, name)(spark, odd_dir), odd_dir, getattr(P, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["emission_decoupling", "indicator_outlook_2030", "goal_benchmark_view", "schema_constraint_report"])
+@pytest.mark.parametrize("name", ["emission_decoupling", "indicator_outlook_2030", "goal_benchmark_view", "rank_holder_profile", "schema_constraint_report"])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_outlook_matches_sql(spark, request, name, folder):
     base = request.getfixturevalue(folder)
