@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lodestar.operators.tables import attach_group_stats, cumulative_share, single_value, sort_by_list
-from lodestar.sources.files import read_csv, read_xyz_grid
+from lodestar.sources.files import read_csv, read_lines, read_xyz_grid
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,17 @@ def test_small_operators(spark):
     assert sv == {"a": "*", "b": "2.0"}
     s = [r.g for r in sort_by_list(df, "g", ["b", "a"]).collect()]
     assert s[:2] == ["b", "b"]
+
+
+def test_lines_keep_their_numbers_in_any_split(spark, tmp_path):
+    """Files are read in splits of 64 bytes; lines are longer, shorter and empty."""
+    texts = {f"f{k}.txt": [f"{k}:{i} " + "x" * (i * 37 % 150) if i % 5 else "" for i in range(n)] for k, n in enumerate((400, 1, 37))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n" * (name != "f2.txt"), newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
+    try:
+        got = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, got)) == [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
