@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.numeric import col_of, round_half_away
 from lodestar.operators.isotonic import monotone_fit
+from lodestar.operators.neighbours import nearest_rows
 from lodestar.operators.nmds import bray_curtis_matrix, place, scale_landmarks
 from lodestar.operators.ols import grouped_ols, t_test_p
 from lodestar.operators.ordination import refine_ordination
@@ -225,6 +226,22 @@ def coral_bray_curtis_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return bray_curtis_pairs_of(community_of(samples_of(spark, base_dir)))
 
 
+def nearest_samples_of(community: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most similar samples of each sample, and whether species and treatment are the same."""
+    items = community.filter(F.col("features").isNotNull())
+    near = nearest_rows(items.select(F.col("sample_id").alias("id"), "features"), k).withColumnRenamed("id", "sample_id")
+    own = items.select("sample_id", "species", "pCO2_groups")
+    other = items.select(F.col("sample_id").alias("neighbour_id"), F.col("species").alias("_species"), F.col("pCO2_groups").alias("_group"))
+    return near.join(own, "sample_id").join(other, "neighbour_id").select(
+        "sample_id", "neighbour_rank", "neighbour_id", "dissimilarity",
+        (F.col("species") == F.col("_species")).alias("same_species"), (F.col("pCO2_groups") == F.col("_group")).alias("same_group"))
+
+
+def coral_nearest_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most similar samples of every complete sample."""
+    return nearest_samples_of(community_of(samples_of(spark, base_dir)))
+
+
 def landmarks_of(items: DataFrame, m: int, seed: int) -> tuple[list[str], np.ndarray]:
     """Ids and features of ``m`` samples chosen by a seeded hash, all samples if fewer."""
     chosen = items.orderBy(F.xxhash64(F.lit(seed), "sample_id"), "sample_id").limit(m).select("sample_id", "features").collect()
