@@ -1,16 +1,9 @@
-"""Geodesy and vector-geometry Column expressions.
-
-Everything here is a native Spark expression except ``geodesic_km``, which is an
-Arrow-batched pandas UDF (Vincenty's iteration does not vectorise as a Column)."""
+"""Geodesy and vector-geometry Column expressions, all evaluated on the JVM."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from lodestar.functions.numeric import col_of
 
@@ -84,67 +77,55 @@ def convergence_components(east, north, azimuth) -> tuple[Column, Column]:
     return e * F.sin(p) + n * F.cos(p), e * F.cos(p) - n * F.sin(p)
 
 
-def vincenty_km_np(lon1, lat1, lon2, lat2, max_iter: int = 200, tol: float = 1e-12) -> np.ndarray:
-    """Vincenty's inverse formula on WGS84, vectorised with NumPy.
-
-    Coincident points give 0. Pairs that do not converge (nearly antipodal) give NaN.
-    """
-    a, f = WGS84_A, WGS84_F
-    b = (1 - f) * a
-    lon1 = np.radians(np.asarray(lon1, dtype=float))
-    lat1 = np.radians(np.asarray(lat1, dtype=float))
-    lon2 = np.radians(np.asarray(lon2, dtype=float))
-    lat2 = np.radians(np.asarray(lat2, dtype=float))
-    L = lon2 - lon1
-    U1 = np.arctan((1 - f) * np.tan(lat1))
-    U2 = np.arctan((1 - f) * np.tan(lat2))
-    sinU1, cosU1, sinU2, cosU2 = np.sin(U1), np.cos(U1), np.sin(U2), np.cos(U2)
-    lam = L.copy()
-    done = np.zeros(L.shape, dtype=bool)
-    sin_sig = cos_sig = sig = cos2a = cos2sm = np.zeros(L.shape)
-    for _ in range(max_iter):
-        sin_l, cos_l = np.sin(lam), np.cos(lam)
-        sin_sig = np.sqrt((cosU2 * sin_l) ** 2 + (cosU1 * sinU2 - sinU1 * cosU2 * cos_l) ** 2)
-        cos_sig = sinU1 * sinU2 + cosU1 * cosU2 * cos_l
-        sig = np.arctan2(sin_sig, cos_sig)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sin_a = np.where(sin_sig == 0, 0.0, cosU1 * cosU2 * sin_l / sin_sig)
-            cos2a = 1 - sin_a ** 2
-            cos2sm = np.where(cos2a == 0, 0.0, cos_sig - 2 * sinU1 * sinU2 / cos2a)
-        C = f / 16 * cos2a * (4 + f * (4 - 3 * cos2a))
-        lam_new = L + (1 - C) * f * sin_a * (
-            sig + C * sin_sig * (cos2sm + C * cos_sig * (-1 + 2 * cos2sm ** 2))
-        )
-        step = np.abs(lam_new - lam)
-        lam = np.where(done, lam, lam_new)
-        done = done | (step < tol)
-        if done.all():
-            break
-    u2 = cos2a * (a * a - b * b) / (b * b)
-    A = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    B = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    d_sig = B * sin_sig * (
-        cos2sm + B / 4 * (cos_sig * (-1 + 2 * cos2sm ** 2) - B / 6 * cos2sm * (-3 + 4 * sin_sig ** 2) * (-3 + 4 * cos2sm ** 2))
-    )
-    s = b * A * (sig - d_sig) / 1000.0
-    s = np.where(sin_sig == 0, 0.0, s)
-    return np.where(done, s, np.nan)
-
-
-@pandas_udf(DoubleType())
-def _geodesic_km_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
-    out = vincenty_km_np(lon1.to_numpy(float), lat1.to_numpy(float), lon2.to_numpy(float), lat2.to_numpy(float))
-    mask = lon1.isna() | lat1.isna() | lon2.isna() | lat2.isna()
-    res = pd.Series(out, index=lon1.index)
-    res[mask.to_numpy()] = np.nan
-    return res
-
-
-def geodesic_km(lon1, lat1, lon2, lat2) -> Column:
-    """Distance in km on the WGS84 ellipsoid (Vincenty); NULL when an input is NULL, or
-    for points so near to antipodes that the formula does not settle."""
-    out = _geodesic_km_udf(col_of(lon1), col_of(lat1), col_of(lon2), col_of(lat2))
-    return F.when(F.isnan(out), F.lit(None).cast("double")).otherwise(out)
+def _with(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+# One step of Vincenty's inverse formula, from state s to the next. p holds the difference in
+# longitude and the sine and cosine of both reduced latitudes; lam is the longitude on the
+# auxiliary sphere, to which the rest of the state belongs but for its successor.
+_STEP = _with(
+    "x", "struct(sin(s.lam) AS sin, cos(s.lam) AS cos)", _with(
+        "y", """struct(sqrt(pow(p.cos2 * x.sin, 2) + pow(p.cos1 * p.sin2 - p.sin1 * p.cos2 * x.cos, 2)) AS sin,
+                p.sin1 * p.sin2 + p.cos1 * p.cos2 * x.cos AS cos)""", _with(
+            "alpha", "CASE WHEN y.sin = 0 THEN 0D ELSE p.cos1 * p.cos2 * x.sin / y.sin END", _with(
+                "z", f"""struct(1 - alpha * alpha AS cos2_alpha, atan2(y.sin, y.cos) AS sigma,
+                    CASE WHEN abs(alpha) = 1 THEN 0D ELSE y.cos - 2 * p.sin1 * p.sin2 / (1 - alpha * alpha) END AS mid,
+                    {WGS84_F}D / 16 * (1 - alpha * alpha) * (4 + {WGS84_F}D * (4 - 3 * (1 - alpha * alpha))) AS c)""",
+                f"""struct(p.lon + (1 - z.c) * {WGS84_F}D * alpha * (z.sigma + z.c * y.sin * (z.mid + z.c * y.cos * (2 * z.mid * z.mid - 1))) AS lam,
+                    s.lam AS before, y.sin AS sin, y.cos AS cos, z.sigma AS sigma, z.cos2_alpha AS cos2_alpha, z.mid AS mid)""")))
+)
+_SETTLED = "abs(s.lam - s.before) < 1e-12D"
+_POLAR = (1 - WGS84_F) * WGS84_A
+# Length in km of a settled arc.
+_LENGTH = _with(
+    "u", f"s.cos2_alpha * {WGS84_A**2 / _POLAR**2 - 1}D", _with(
+        "b", "u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))",
+        f"""{_POLAR / 1000}D * (1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))) * (s.sigma - b * s.sin * (s.mid + b / 4 * (
+            s.cos * (2 * s.mid * s.mid - 1) - b / 6 * s.mid * (4 * s.sin * s.sin - 3) * (4 * s.mid * s.mid - 3))))""")
+)
+
+
+def geodesic_km(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    """Distance in km on the WGS84 ellipsoid (Vincenty) between positions in the named columns;
+    NULL when one is NULL, or for points so near to antipodes that the formula does not settle
+    within 200 steps.
+
+    Written as SQL text, which Spark reads in one go: the same formula put together from
+    Column objects takes seconds to build."""
+    def loop(start: str, steps: int) -> str:
+        return f"aggregate(sequence(1, {steps}), {start}, (s, i) -> CASE WHEN {_SETTLED} THEN s ELSE {_STEP} END)"
+
+    first, second = [f"atan({1 - WGS84_F}D * tan(radians({lat})))" for lat in (lat1, lat2)]
+    places = f"""struct(radians({lon2}) - radians({lon1}) AS lon, sin({first}) AS sin1, cos({first}) AS cos1,
+        sin({second}) AS sin2, cos({second}) AS cos2)"""
+    start = "struct(p.lon AS lam, double('inf') AS before, 0D AS sin, 0D AS cos, 0D AS sigma, 0D AS cos2_alpha, 0D AS mid)"
+    # Nearly all pairs settle within a few steps; only the others enter the long loop.
+    arc = _with("s", loop(start, 8), f"CASE WHEN {_SETTLED} THEN s ELSE {loop('s', 192)} END")
+    km = _with("s", arc, f"CASE WHEN {_SETTLED} THEN CASE WHEN s.sin = 0 THEN 0D ELSE {_LENGTH} END END")
+    known = " AND ".join(f"{c} IS NOT NULL" for c in (lon1, lat1, lon2, lat2))
+    return F.expr(f"CASE WHEN {known} THEN {_with('p', places, km)} END")
 
 
 # Largest ratio between ellipsoidal and mean-sphere distance scales on WGS84 (polar

@@ -80,7 +80,8 @@ def _nearest(
         if level:
             found = found.withColumnRenamed("_cube", "_parent").join(cubes, "_parent")
         else:
-            found = found.withColumn("_parent", F.lit(0)).join(cubes, "_parent")
+            # The sphere touches at most 125 of the largest cubes, whatever the tables hold.
+            found = found.withColumn("_parent", F.lit(0)).join(F.broadcast(cubes), "_parent")
         least, most = _bounds()
         found = found.withColumns({"_least": least, "_most": F.min(most).over(of_row)})
         found = found.where(F.col("_least") <= F.col("_most") * slack**2 + 1e-15).select(*points.columns, "_cube")
@@ -89,9 +90,10 @@ def _nearest(
     if slack > 1:
         pairs = pairs.withColumn("_chord", chord).withColumn("_best", F.min("_chord").over(of_row))
         pairs = pairs.where(F.col("_chord") <= F.col("_best") * slack**2 + 1e-15)
-    pairs = pairs.withColumn(dist_col, distance("_llon", "_llat", "_rlon", "_rlat")).where(F.col(dist_col).isNotNull())
+    # Distances that are not known come last; a filter here would compute each distance twice.
+    pairs = pairs.withColumn(dist_col, F.coalesce(distance("_llon", "_llat", "_rlon", "_rlat"), F.lit(math.inf)))
     order = [dist_col, *tiebreak, *(c for c in right_cols if c not in tiebreak)]
-    best = pairs.groupBy("_lid").agg(F.min(F.struct(*order)).alias("_best")).select("_lid", "_best.*")
+    best = pairs.groupBy("_lid").agg(F.min(F.struct(*order)).alias("_best")).select("_lid", "_best.*").where(F.col(dist_col) < math.inf)
     return tagged.join(best, "_lid", "left").drop("_lid")
 
 
@@ -116,6 +118,6 @@ def nearest_on_ellipsoid(
 ) -> DataFrame:
     """The same by distance on the WGS84 ellipsoid. It differs from the spherical distance by
     less than the factor ``ELLIPSOID_SPHERE_SLACK``, so only points that near to the best
-    spherical match are measured with Vincenty's formula (an Arrow-batched pandas UDF)."""
+    spherical match are measured with Vincenty's formula."""
     return _nearest(left, right, left_lon, left_lat, right_lon, right_lat, right_cols, tiebreak, dist_col, left_key,
                     geodesic_km, ELLIPSOID_SPHERE_SLACK)

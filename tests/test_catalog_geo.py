@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir
 from lodestar.functions.geo import (
-    bearing_360, convergence_components, great_circle_km, signed_azimuth, slip_vector, trench_components, vincenty_km_np,
+    bearing_360, convergence_components, geodesic_km, great_circle_km, signed_azimuth, slip_vector, trench_components,
 )
 from lodestar.functions.numeric import decimal_year_to_date
 from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
@@ -125,10 +125,20 @@ def test_nearest_on_sphere_equals_brute_force(spark):
         assert (got[i][0], got[i][1]) == nodes[best]
 
 
-def test_vincenty_known_distance():
-    # Flinders Peak to Buninyong, the classic test pair of Vincenty's paper.
-    d = vincenty_km_np([144.424867888889], [-37.9510334166667], [143.926495527778], [-37.6528211388889])
-    assert d[0] == pytest.approx(54.972271, abs=1e-5)
+def test_geodesic_known_distances(spark):
+    known = [
+        (144.424867888889, -37.9510334166667, 143.926495527778, -37.6528211388889, 54.972271),  # Flinders Peak to Buninyong
+        (10.0, 0.0, 10.0, 90.0, 10001.965729),  # a quarter of a meridian
+        (359.5, 0.0, -0.5, 0.0, 0.0),  # the same place, written in two ways
+        (20.0, 0.0, 21.0, 0.0, 111.319490793),
+        (140.0, 40.0, 140.0, 40.0, 0.0),
+        (0.0, 0.0, 180.0, 0.0, None),
+        (None, 0.0, 180.0, 0.0, None),
+    ]
+    df = spark.createDataFrame(known, "a double, b double, c double, d double, km double")
+    plan = df.select(geodesic_km("a", "b", "c", "d").alias("got"), "km")
+    for row in plan.collect():
+        assert row.got == (None if row.km is None else pytest.approx(row.km, abs=1e-6)), row
 
 
 @pytest.mark.parametrize("name", ["slab_trench_nodes", "plate_motion_points", "slip_trench_strike"])
