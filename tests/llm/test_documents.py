@@ -202,6 +202,47 @@ def test_held_out_accuracy(spark, small_dir):
     assert scores[0] > scores[1]
 
 
+def test_languages_that_are_not_declared(spark, small_dir):
+    """Half the documents declare no language, none has a page or a source: the text and the other half must do."""
+    docs = read_table(spark, small_dir, "documents")
+    hidden = docs.selectExpr("doc_id", "text", "if(doc_id % 2 = 0, null, lang) AS lang", "cast(null AS string) AS source")
+    nowhere = spark.createDataFrame([], "doc_id long, markup string, host string")
+    found = by_id(language_id.identify_languages(hidden, nowhere))
+    unseen = [(r.lang, found[r.doc_id].language) for r in docs.select("doc_id", "lang").where("doc_id % 2 = 0").collect()]
+    assert len({lang for lang, _ in unseen}) > 1
+    assert sum(a == b for a, b in unseen) >= 0.97 * len(unseen)
+
+
+def ngrams(text):
+    """Tokens, pairs of tokens and pairs of shapes of a text, counted in plain Python."""
+    tokens = re.findall(r"[A-Za-z0-9]+|[^A-Za-z0-9\s]+", text or "")
+    shapes = [
+        (2 * sum(c.isupper() for c in t) > len(t), i > 0 and t == tokens[i - 1], i > 1 and t == tokens[i - 2]) if t.isalnum() else t
+        for i, t in enumerate(tokens)
+    ]
+    return Counter(tokens) + Counter(zip(tokens, tokens[1:])) + Counter(("shapes", *p) for p in zip(shapes, shapes[1:]))
+
+
+def test_importance_weights_match_plain_counts(spark):
+    # Made-up texts; 1 to 40 are labelled good, 41 to 80 bad, and the last two have no words.
+    texts = {i: f"the calm river bends near town {i % 3}, and the calm boat waits." for i in range(1, 41)}
+    texts |= {i: f"BUY BUY now now !!! deal {i % 3} BUY now" for i in range(41, 81)} | {81: None, 82: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i <= 40), 0) for i in range(1, 81)], "doc_id long, quality int, toxic int")
+    got = by_id(importance_sampling.resample(docs, labels))
+    held = {r.doc_id for r in docs.where(f"pmod(xxhash64(doc_id), {importance_sampling.FOLDS}) = 0").collect()}
+    raw = sum((ngrams(t) for t in texts.values()), Counter())
+    target = sum((ngrams(t) for i, t in texts.items() if i <= 40 and i not in held), Counter())
+    buckets = importance_sampling.BUCKETS
+    for i, text in texts.items():
+        expected = sum(n * (math.log((target[g] + 1) / (target.total() + buckets)) - math.log((raw[g] + 1) / (raw.total() + buckets)))
+                       for g, n in ngrams(text).items())
+        assert got[i].log_weight == pytest.approx(expected, abs=1e-6)
+    kept = [r.key for r in got.values() if r.kept]
+    assert kept and min(kept) > max(r.key for r in got.values() if not r.kept)
+    assert all(got[i].kept for i in range(1, 41)) and not any(got[i].kept for i in range(41, 81))
+
+
 def test_operators_take_awkward_and_empty_tables(spark, docs, no_docs, tokenizer, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (12, 0, None), (None, None, 1)], "doc_id long, quality int, toxic int")
     pages = spark.createDataFrame([(1, "http://a.b.com/en/1", "<html lang='en'>"), (2, None, None), (3, "http://x/y/1?z", "")], "page_id long, url string, html string")
