@@ -30,11 +30,6 @@ def unit_vector(lon, lat) -> tuple[Column, Column, Column]:
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
-def chord_of_km(d_km, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Chord length on the unit sphere of a great-circle distance in km."""
-    return F.lit(2.0) * F.sin(col_of(d_km) / F.lit(2 * radius_km))
-
-
 def slip_vector(strike, dip, rake) -> Column:
     """Unit slip vector of a fault plane (degrees in) as struct(east, north, up)."""
     s, d, r = F.radians(col_of(strike)), F.radians(col_of(dip)), F.radians(col_of(rake))
