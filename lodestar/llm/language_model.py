@@ -1,8 +1,8 @@
-"""Score texts with a bigram language model learnt from the corpus itself.
+"""Score texts with a trigram language model learnt from the corpus itself.
 
 The model is a trie over all training texts, cut into shards by context. Texts are handled
-in blocks. A block asks each shard once for every distinct word and pair it has, and gives
-its training counts along; so frequent words cost a shard one entry per block, not one per
+in blocks. A block asks each shard once for every distinct word, pair and triple it has, and
+gives its training counts along; so frequent words cost a shard one entry per block, not one per
 occurrence, and counting and scoring share a shuffle.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.succinct import BigramTrie, Quantiser
+from lodestar.llm.succinct import EliasFano, Level, Quantiser, mapped
 from lodestar.llm.text import combine, mix, pieces, span_hashes, texts_of
 from lodestar.sources import read_table
 from lodestar.sources.sinks import checkpoint_root
@@ -29,10 +29,12 @@ BLOCK_BYTES = 16_000_000
 SHARD_TOKENS = 4_000_000
 #: A context with more than about this share of all tokens is spread over the shards.
 HOT_SHARE = 1 / 256
-#: Words for which a context's own counts weigh as much as the word's overall share.
-PRIOR = 300.0
-#: Part of a count that known words give up for unknown ones.
+#: Part of its count that a known word gives up for unknown ones.
 DISCOUNT = 0.5
+#: Part of its count that each successor of a context gives up for what shorter contexts tell.
+HELD_BACK = 0.75
+#: Bits that tell the successors of a pair apart.
+THIRD_BITS = 24
 BEGIN, END = np.uint64(1), np.uint64(2)
 
 
@@ -98,18 +100,21 @@ def read_blocks(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Requests:
-    """What a block asks: entries (words and contexts) by shard, and their successors."""
+    """What a block asks: entries (words and contexts) by shard, their successors, and those of each pair."""
 
     entries: np.ndarray  # hash of each entry, by shard
     counts: np.ndarray  # training count; 0 where the entry is only a context
     fanout: np.ndarray  # successors asked for below each entry
     successors: np.ndarray
     pair_counts: np.ndarray
-    entry_bounds: np.ndarray  # by shard
-    pair_bounds: np.ndarray
+    third_fanout: np.ndarray  # successors asked for below each pair
+    thirds: np.ndarray
+    third_counts: np.ndarray
+    bounds: list[np.ndarray]  # of entries, pairs and triples, by shard
     home: np.ndarray  # entry of each word
-    pair_order: np.ndarray  # distinct pair of each successor asked for
-    token_pair: np.ndarray  # distinct pair of each token
+    token_pair: np.ndarray  # place of each token's pair among those asked for
+    inner: np.ndarray  # tokens that are not the first of their text
+    inner_triple: np.ndarray  # triple of each of them
     before: np.ndarray  # word before each token; the number of words at the start of a text
     sizes: np.ndarray
     tokens: np.ndarray
@@ -138,48 +143,85 @@ def requests(row: dict, shards: int, hot: np.ndarray) -> Requests:
     counts = np.zeros(len(entries), np.uint32)
     counts[home] = np.bincount(tokens[train], minlength=n)
     fanout = np.bincount(at, minlength=len(entries))
-    order = np.argsort(at, kind="stable")
+    order, place = np.argsort(at, kind="stable"), np.empty(len(pairs), np.int64)
+    place[order] = np.arange(len(pairs))
+    token_pair = place[token_pair]
+    inner = np.flatnonzero(before != n)
+    triples, inner_triple = np.unique(token_pair[inner - 1] * n + tokens[inner], return_inverse=True)
+    third_fanout = np.bincount(triples // n, minlength=len(pairs))
     entry_bounds = np.searchsorted(entries, np.arange(shards + 1) * (n + 1))
+    pair_bounds = np.concatenate([[0], np.cumsum(fanout)])[entry_bounds]
     return Requests(
         known[entries % (n + 1)], counts, fanout.astype(np.uint32),
-        words[successor[order]].astype(np.uint32), np.bincount(token_pair[train], minlength=len(pairs))[order].astype(np.uint32),
-        entry_bounds, np.concatenate([[0], np.cumsum(fanout)])[entry_bounds], home, order, token_pair, before, sizes, tokens)
+        words[successor[order]].astype(np.uint32), np.bincount(token_pair[train], minlength=len(pairs)).astype(np.uint32),
+        third_fanout.astype(np.uint32), (words[triples % n] & np.uint64((1 << THIRD_BITS) - 1)).astype(np.uint32),
+        np.bincount(inner_triple[train[inner]], minlength=len(triples)).astype(np.uint32),
+        [entry_bounds, pair_bounds, np.concatenate([[0], np.cumsum(third_fanout)])[pair_bounds]],
+        home, token_pair, inner, inner_triple, before, sizes, tokens)
 
 
-def answer(rows: list[dict], total: int) -> Iterator[dict]:
-    """Add up the training counts that all blocks sent to a shard, build its trie and look up every request."""
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with a training count, their sums, and the place of each given key (-1: none)."""
+    seen, place = counts > 0, np.full(len(keys), -1)
+    distinct, place[seen] = np.unique(keys[seen], return_inverse=True)
+    return distinct, np.bincount(place[seen], counts[seen], len(distinct)), place
+
+
+def answer(rows: list[dict], total: int, hot: np.ndarray) -> Iterator[dict]:
+    """Add up the training counts that all blocks sent to a shard, build its trie and look up every request.
+
+    The trie has levels of words, pairs and triples. Pairs carry their share of all tokens, as a
+    frequent context is spread over shards; triples their probability after their pair."""
     asked = [{k: _unpack(r[k], kind) for k, kind in KINDS.items()} for r in rows]
     every = {k: np.concatenate([a[k] for a in asked]) for k in KINDS}
     words, entry = np.unique(every["entries"], return_inverse=True)
     counts = np.bincount(entry, every["counts"], len(words))
-    pairs = (np.repeat(entry, every["fanout"]).astype(np.uint64) << np.uint64(32)) | every["successors"]
-    seen = every["pair_counts"] > 0
-    level, place = np.unique(pairs[seen], return_inverse=True)
-    pair_counts = np.bincount(place, every["pair_counts"][seen], len(level))
-    trie = BigramTrie(words, np.maximum(counts - DISCOUNT, 0) / total, level, pair_counts / total, *quantisers(total))
+    pairs, pair_counts, place = _add_up((np.repeat(entry, every["fanout"]).astype(np.uint64) << np.uint64(32)) | every["successors"], every["pair_counts"])
+    # A triple seen in training has a pair seen there.
+    triples, triple_counts, _ = _add_up((np.repeat(place, every["third_fanout"]) << THIRD_BITS) | every["thirds"], every["third_counts"])
+    del every, entry, place
+    word_codes, codes = quantisers(total)
+    index, shares = EliasFano(words), mapped(word_codes.encode(np.maximum(counts - DISCOUNT, 0) / total))
+    second = Level((pairs >> np.uint64(32)).astype(np.int64), pairs & np.uint64(0xFFFFFFFF), len(words), codes.encode((pair_counts - HELD_BACK) / total))
+    context = triples >> THIRD_BITS
+    third = Level(context, (triples & ((1 << THIRD_BITS) - 1)).astype(np.uint64), len(pairs), codes.encode((triple_counts - HELD_BACK) / pair_counts[context]))
+    backs = mapped(codes.encode(HELD_BACK * third.fanout / pair_counts))
+    spread = np.isin(words, np.append(hot, BEGIN))
+    fans = [{"word": w, "n": n} for w, n in zip(words[spread].view(np.int64).tolist(), second.fanout[spread].tolist())]
     for k, (row, ask) in enumerate(zip(rows, asked)):
-        rank, shares = trie.find_words(ask["entries"])
-        codes = trie.find_successors(np.repeat(rank, ask["fanout"]), ask["successors"])
-        yield {"block": row["block"], "shard": row["shard"], "counts": _pack(counts[rank].astype(np.uint32)), "shares": _pack(shares),
-               "pair_shares": _pack(codes), "distinct": 0 if k else int((counts > 0).sum())}
+        rank, _ = index.successor(ask["entries"])
+        pair, found = second.find(rank, ask["fanout"], ask["successors"])
+        pair_backs, below = np.zeros(len(pair), np.uint8), np.repeat(found, ask["third_fanout"])
+        pair_backs[found] = backs[pair[found]]
+        triple_shares = np.zeros(len(below), np.uint8)
+        triple_shares[below] = third.codes_of(*third.find(pair[found], ask["third_fanout"][found], ask["thirds"][below]))
+        yield {"block": row["block"], "shard": row["shard"], "counts": _pack(counts[rank].astype(np.uint32)), "shares": _pack(shares[rank]),
+               "fanout": _pack(second.fanout[rank].astype(np.uint32)), "pair_shares": _pack(second.codes_of(pair, found)), "pair_backs": _pack(pair_backs),
+               "triple_shares": _pack(triple_shares), "distinct": 0 if k else int((counts > 0).sum()), "fans": [] if k else fans}
 
 
-KINDS = {"entries": np.uint64, "counts": np.uint32, "fanout": np.uint32, "successors": np.uint32, "pair_counts": np.uint32}
+KINDS = {"entries": np.uint64, "counts": np.uint32, "fanout": np.uint32, "successors": np.uint32, "pair_counts": np.uint32,
+         "third_fanout": np.uint32, "thirds": np.uint32, "third_counts": np.uint32}
+ANSWERS = {"counts": np.uint32, "shares": np.uint16, "fanout": np.uint32, "pair_shares": np.uint8, "pair_backs": np.uint8, "triple_shares": np.uint8}
+ANSWER_SCHEMA = pa.schema([
+    ("block", pa.string()), ("shard", pa.int64()), *[(k, pa.binary()) for k in ANSWERS], ("distinct", pa.int64()),
+    ("fans", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())])))])
 
 
 def quantisers(total: int) -> tuple[Quantiser, Quantiser]:
-    """For shares of ``total`` tokens: fine steps for words, coarse ones for pairs."""
-    return Quantiser((1 - DISCOUNT) / total, np.uint16), Quantiser(1 / total, np.uint8)
+    """For a model of ``total`` tokens: fine steps for words, coarse ones for successors."""
+    return Quantiser((1 - DISCOUNT) / total, np.uint16), Quantiser((1 - HELD_BACK) / total, np.uint8)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
-    """Log10 probability of every whole text under a bigram model of the corpus.
+    """Log10 probability of every whole text under a trigram model of the corpus.
 
     A text is lower-cased (A-Z), cut into words and closed by an end token; a null text has
     the end token alone. Documents whose id's checksum leaves no remainder mod 10 (or that
-    have no id) are held out of training. A word's chance after another one is its count
-    there, drawn towards its share of all tokens; words never seen in training share what
-    known words give up. The model keeps every pair of the corpus.
+    have no id) are held out of training. A word's chance after the two before it is its count
+    there less a discount; what the discounts free is dealt out by its chance after the one
+    word before it, and that in turn by its share of all tokens. Words never seen in training
+    share what known words give up. The model keeps every pair and triple of the corpus.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (single words with 0.1 added to each count) and ``score``.
@@ -195,37 +237,47 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 r = requests(row, shards, hot)
-                for shard, (a, b, c, d) in enumerate(zip(r.entry_bounds, r.entry_bounds[1:], r.pair_bounds, r.pair_bounds[1:])):
-                    if b > a:
-                        parts = [r.entries[a:b], r.counts[a:b], r.fanout[a:b], r.successors[c:d], r.pair_counts[c:d]]
-                        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (row["block"], shard, *map(_pack, parts))], ["block", "shard", *KINDS])
+                parts = [[r.entries, r.counts, r.fanout], [r.successors, r.pair_counts, r.third_fanout], [r.thirds, r.third_counts]]
+                for shard in np.flatnonzero(np.diff(r.bounds[0])).tolist():
+                    cut = [_pack(x[at[shard]:at[shard + 1]]) for at, level in zip(r.bounds, parts) for x in level]
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (row["block"], shard, *cut)], ["block", "shard", *KINDS])
 
     def reply(key, rows):
-        found = list(answer(rows.to_pylist(), total))
-        return pa.Table.from_pylist(found)
+        return pa.Table.from_pylist(list(answer(rows.to_pylist(), total, hot)), ANSWER_SCHEMA)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_codes, pair_codes = quantisers(total)
+        word_codes, codes = quantisers(total)
         for batch in batches:
             for row in batch.to_pylist():
                 r, answers = requests(row, shards, hot), sorted(row["answers"], key=lambda a: a["shard"])
-                counts, shares, pair_shares = (np.concatenate([_unpack(a[k], kind) for a in answers]) for k, kind in (("counts", np.uint32), ("shares", np.uint16), ("pair_shares", np.uint8)))
-                count, share = counts[r.home].astype(float), word_codes.decode(shares[r.home])
-                together = np.empty(len(r.pair_order))
-                together[r.pair_order] = pair_codes.decode(pair_shares) * total
+                got = {k: np.concatenate([_unpack(a[k], kind) for a in answers]) for k, kind in ANSWERS.items()}
+                count, share, fanout = got["counts"][r.home].astype(float), word_codes.decode(got["shares"][r.home]), got["fanout"][r.home].astype(float)
                 known = count[r.tokens] > 0
+                # Successors of the contexts that are spread over the shards.
+                words = np.append(_unpack(row["words"], np.uint64), BEGIN)
+                uses, fanout = np.append(count, train_docs), np.append(fanout, 0)
+                for at in np.flatnonzero(np.isin(words, spread)):
+                    fanout[at] = fans[int(words[at])]
+                back = np.where(uses > 0, HELD_BACK * fanout / np.maximum(uses, 1), 1)
                 # The share of unknown words is the same for all and joins the sum at the end.
-                chance = together[r.token_pair] + PRIOR * np.where(known, share[r.tokens], 1)
-                logs = np.log10(chance / (np.append(count, train_docs)[r.before] + PRIOR))
+                chance = codes.decode(got["pair_shares"])[r.token_pair] * total / np.maximum(uses, 1)[r.before]
+                chance += back[r.before] * np.where(known, share[r.tokens], 1)
+                pair_back = np.where(got["pair_backs"] > 0, codes.decode(got["pair_backs"]), 1)
+                chance[r.inner] = codes.decode(got["triple_shares"])[r.inner_triple] + pair_back[r.token_pair[r.inner - 1]] * chance[r.inner]
+                logs = np.log10(chance)
                 first = np.cumsum(r.sizes) - r.sizes
                 sums = [np.add.reduceat(x, first) for x in (known.astype(np.int64), np.log10(count + 0.1)[r.tokens], logs)]
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_id"], pa.int64()), pa.array(row["held_out"]), pa.array(r.sizes), *map(pa.array, sums)], ["doc_id", "held_out", "n_tokens", "n_known", "base", "model"])
 
     kinds = ", ".join(f"{k} binary" for k in KINDS)
     asked = blocks.select("block", "held_out", "sizes", "words", "tokens").mapInArrow(ask, f"block string, shard long, {kinds}")
-    answers = asked.groupBy("shard").applyInArrow(reply, "block string, shard long, counts binary, shares binary, pair_shares binary, distinct long").checkpoint()
+    answers = asked.groupBy("shard").applyInArrow(
+        reply, f"block string, shard long, {', '.join(f'{k} binary' for k in ANSWERS)}, distinct long, fans array<struct<word: long, n: long>>").checkpoint()
+    # No more words than HOT_SHARE allows.
+    fans = {r.word % 2**64: r.n for r in answers.select(F.inline("fans")).groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    spread = np.array(list(fans), np.uint64)
     distinct = int(answers.agg(F.sum("distinct")).first()[0] or 0)
-    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "shares", "pair_shares")).alias("answers"))
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("shard", *ANSWERS)).alias("answers"))
     scored = blocks.select("block", "doc_id", "held_out", "sizes", "words", "tokens").join(gathered, "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double")
     unknown = float(np.log10(max(DISCOUNT * distinct, DISCOUNT) / total))

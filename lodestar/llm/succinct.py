@@ -27,8 +27,8 @@ class EliasFano:
     """An ascending sequence in about 2 + log2(largest / length) bits per value.
 
     The low bits of the values lie side by side. The high parts are unary: a one for each
-    value, after as many zeros as the high part has grown. A running count of zeros for
-    every 64 bits leads to the values with a given high part.
+    value, after as many zeros as the high part has grown. Running counts of
+    zeros and of ones for every 64 bits lead to the values with a given high part or rank.
     """
 
     def __init__(self, values: np.ndarray):
@@ -43,13 +43,15 @@ class EliasFano:
         bits[high + np.arange(self.n)] = 1
         words = np.packbits(bits, bitorder="little").view("<u8")
         self.high = mapped(words)
-        self.zeros = mapped(np.concatenate([[0], np.cumsum(64 - np.bitwise_count(words).astype(np.int64))]))
-
-    def _place_of_zero(self, k: np.ndarray) -> np.ndarray:
-        """Position of zero number k of the high bits."""
-        word = np.searchsorted(self.zeros, k, "right") - 1
-        left = (k - self.zeros[word]).astype(np.uint8)
-        bits, place = ~self.high[word], np.zeros(len(k), np.uint64)
+        ones = np.concatenate([[0], np.cumsum(np.bitwise_count(words).astype(np.int64))])
+        self.ones, self.zeros = mapped(ones), mapped(np.arange(len(ones)) * 64 - ones)
+
+    @staticmethod
+    def _place(k: np.ndarray, before: np.ndarray, high: np.ndarray, flip: np.uint64) -> np.ndarray:
+        """Position of bit number k of a kind; ``before`` counts those bits ahead of each word."""
+        word = np.searchsorted(before, k, "right") - 1
+        left = (k - before[word]).astype(np.uint8)
+        bits, place = high[word] ^ flip, np.zeros(len(k), np.uint64)
         for width in (32, 16, 8, 4, 2, 1):
             here = np.bitwise_count(bits & np.uint64((1 << width) - 1))
             skip = here <= left
@@ -58,6 +60,14 @@ class EliasFano:
             bits, place = bits >> step, place + step
         return word * 64 + place.astype(np.int64)
 
+    def _place_of_zero(self, k: np.ndarray) -> np.ndarray:
+        return self._place(k, self.zeros, self.high, ~np.uint64(0))
+
+    def at(self, rank: np.ndarray) -> np.ndarray:
+        """The values with these ranks."""
+        high = self._place(rank, self.ones, self.high, np.uint64(0)) - rank
+        return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(rank)
+
     def _low(self, at: np.ndarray) -> np.ndarray:
         bit = at.astype(np.uint64) * np.uint64(self.low_bits)
         word, shift = (bit >> np.uint64(6)).astype(np.int64), bit & _WORD
@@ -104,26 +114,34 @@ class Quantiser:
         return table[codes]
 
 
-class BigramTrie:
-    """Words with their successors, each with a quantised share of all tokens.
+class Level:
+    """The successors of all contexts of a trie, with a code for each.
 
-    ``words`` are ascending hashes. A successor is a 32-bit hash, and counts from the start
-    of its context's range: the values of the second level are ``context * 2**32 +
-    successor``, which ascend through the whole level.
+    Monotone pointers tell where the range of each context starts. A range counts on from
+    the last value of the range before, so that the whole level ascends.
     """
 
-    def __init__(self, words, shares, pairs, pair_shares, word_codes: Quantiser, pair_codes: Quantiser):
-        self.words, self.pairs = EliasFano(words), EliasFano(pairs)
-        self.shares, self.pair_shares = mapped(word_codes.encode(shares)), mapped(pair_codes.encode(pair_shares))
-
-    def find_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and share code of each word; all must be in the trie."""
-        rank, _ = self.words.successor(words)
-        return rank, self.shares[rank]
-
-    def find_successors(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Share code of each pair, 0 if the context has no such successor."""
-        rank, found = self.pairs.successor((context.astype(np.uint64) << np.uint64(32)) | successor)
-        codes = np.zeros(len(rank), self.pair_shares.dtype)
-        codes[found] = self.pair_shares[rank[found]]
+    def __init__(self, contexts: np.ndarray, successors: np.ndarray, n_contexts: int, codes: np.ndarray):
+        """``contexts`` (ranks in the level above) ascend, and so do the ``successors`` of each."""
+        starts = np.searchsorted(contexts, np.arange(n_contexts + 1))
+        last = np.zeros(n_contexts, np.uint64)
+        filled = starts[1:] > starts[:-1]
+        last[filled] = successors[starts[1:][filled] - 1].astype(np.uint64) + _ONE
+        base = np.cumsum(last) - last
+        self.pointers, self.values = EliasFano(starts), EliasFano(base[contexts] + successors + _ONE)
+        self.codes, self.fanout = mapped(codes), np.diff(starts)
+
+    def find(self, contexts: np.ndarray, fanout: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Search ``fanout`` successors below each context: their ranks, and whether they are there."""
+        if not self.values.n:
+            return np.zeros(len(successors), np.int64), np.zeros(len(successors), bool)
+        start, end = (self.pointers.at(contexts + i).astype(np.int64) for i in (0, 1))
+        base = np.where(start > 0, self.values.at(np.maximum(start - 1, 0)), np.uint64(0))
+        rank, found = self.values.successor(np.repeat(base, fanout) + successors + _ONE)
+        return rank, found & (rank < np.repeat(end, fanout))
+
+    def codes_of(self, rank: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Code of each successor found, 0 for the others."""
+        codes = np.zeros(len(rank), self.codes.dtype)
+        codes[found] = self.codes[rank[found]]
         return codes

@@ -176,7 +176,28 @@ def test_language_model_counts(docs, rows):
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[i], len(x), sum(t in counts for t in x), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in x))
-        assert r.score < 0
+        assert r.score == pytest.approx(plain_score(x, tokens, held, counts), abs=0.03 * len(x))
+
+
+def plain_score(text, tokens, held, counts):
+    """Log10 probability under interpolated counts of one, two and three tokens, from plain dictionaries."""
+    if not PLAIN:
+        for i, x in tokens.items():
+            for at in range(len(x) if not held[i] else 0):
+                for context in [(x[at - 1] if at else "start",), *([(x[at - 2] if at > 1 else "start", x[at - 1])] if at else [])]:
+                    PLAIN[context][x[at]] += 1
+    total, score = sum(counts.values()), 0
+    for at, token in enumerate(text):
+        chance = (counts[token] - 0.5) / total if token in counts else 0.5 * len(counts) / total
+        for context in [(text[at - 1] if at else "start",), *([(text[at - 2] if at > 1 else "start", text[at - 1])] if at else [])]:
+            if context in PLAIN:
+                after = PLAIN[context]
+                chance = (max(after.get(token, 0) - 0.75, 0) + 0.75 * len(after) * chance) / sum(after.values())
+        score += math.log10(chance)
+    return score
+
+
+PLAIN = defaultdict(Counter)
 
 
 @pytest.mark.parametrize("n, top", [(1, 5), (1000, 10**6), (5000, 2**60), (3000, 3000)])
@@ -186,6 +207,7 @@ def test_successors(n, top):
     wanted = np.concatenate([values, rng.integers(0, top + 5, 500).astype(np.uint64)])
     rank, equal = EliasFano(values).successor(wanted)
     assert (rank == np.searchsorted(values, wanted)).all() and (equal == np.isin(wanted, values)).all()
+    assert (EliasFano(values).at(np.arange(len(values))) == values).all()
 
 
 def test_held_out_accuracy(spark, small_dir):
