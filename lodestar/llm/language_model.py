@@ -26,7 +26,7 @@ from lodestar.sources.sinks import checkpoint_root
 #: One document in so many is held out of training, by the checksum of its id.
 FOLDS = 10
 BLOCK_BYTES = 16_000_000
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: A context with more than about this share of all tokens is spread over the shards.
 HOT_SHARE = 1 / 256
 #: Part of its count that a known word gives up for unknown ones.
@@ -213,6 +213,17 @@ def quantisers(total: int) -> tuple[Quantiser, Quantiser]:
     return Quantiser((1 - DISCOUNT) / total, np.uint16), Quantiser((1 - HELD_BACK) / total, np.uint8)
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Checkpoint, and remove the shuffle files that led there: nothing reads them again."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.set(cleanup, before)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every whole text under a trigram model of the corpus.
 
@@ -271,8 +282,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     kinds = ", ".join(f"{k} binary" for k in KINDS)
     asked = blocks.select("block", "held_out", "sizes", "words", "tokens").mapInArrow(ask, f"block string, shard long, {kinds}")
-    answers = asked.groupBy("shard").applyInArrow(
-        reply, f"block string, shard long, {', '.join(f'{k} binary' for k in ANSWERS)}, distinct long, fans array<struct<word: long, n: long>>").checkpoint()
+    answers = _settle(asked.groupBy("shard").applyInArrow(
+        reply, f"block string, shard long, {', '.join(f'{k} binary' for k in ANSWERS)}, distinct long, fans array<struct<word: long, n: long>>"))
     # No more words than HOT_SHARE allows.
     fans = {r.word % 2**64: r.n for r in answers.select(F.inline("fans")).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     spread = np.array(list(fans), np.uint64)
