@@ -25,8 +25,8 @@ from lodestar.sources.sinks import checkpoint_root
 
 #: One document in so many is held out of training, by the checksum of its id.
 FOLDS = 10
-BLOCK_BYTES = 16_000_000
-SHARD_TOKENS = 2_000_000
+BLOCK_BYTES = 8_000_000
+SHARD_TOKENS = 3_000_000
 #: A context with more than about this share of all tokens is spread over the shards.
 HOT_SHARE = 1 / 256
 #: Part of its count that a known word gives up for unknown ones.
