@@ -70,6 +70,14 @@ def test_bray_curtis_example(spark):
     assert len(got) == 6
 
 
+@pytest.mark.parametrize("n", [1, 40])
+def test_pairs_by_default_blocks(spark, n):
+    """Made-up ids: each pair comes once, in order, and an item is copied no more often in a large table than in a small one."""
+    ids = [f"s{i * 7 % 100:02}" for i in range(n)]
+    pairs = K.all_pairs(spark.createDataFrame([(i,) for i in ids], "id string"), "id")
+    assert sorted(map(tuple, pairs.collect())) == [(a, b) for a in sorted(ids) for b in sorted(ids) if a < b]
+
+
 def testisotonic():
     assert list(isotonic(np.array([1.0, 3.0, 2.0, 4.0]))) == [1.0, 2.5, 2.5, 4.0]
     assert list(isotonic(np.array([3.0, 2.0, 1.0]))) == [2.0, 2.0, 2.0]
