@@ -28,3 +28,27 @@ def test_equals_full_matrix(spark, n, cell, monkeypatch):
 
 def test_no_rows(spark):
     assert neighbours.nearest_rows(spark.createDataFrame([], "id string, features array<double>"), 10).count() == 0
+
+
+def test_far_leaves_are_left_out(monkeypatch):
+    """Made-up rows: within a cell, most pairs are never measured, and the nearest rows are still all found."""
+    x, measured, plain = np.random.default_rng(6).uniform(1, 2, (3000, 3)), [], neighbours.dissimilarities
+    monkeypatch.setattr(neighbours, "dissimilarities", lambda a, b: measured.append(len(a) * len(b)) or plain(a, b))
+    found = {}
+    for i, j, apart, _ in neighbours.nearest_in_cell(x, np.full(len(x), np.inf), x, 10):
+        for row, other, d in zip(i, j, apart):
+            found.setdefault(row, []).append((d, other))
+    full = bray_curtis_matrix(x, x)
+    assert all([other for _, other in sorted(found[row])[:11]] == np.argsort(full[row])[:11].tolist() for row in range(len(x)))
+    assert sum(measured) < len(x) ** 2 / 3
+
+
+def test_row_that_is_not_finite_hides_no_other(spark, monkeypatch):
+    """Made-up rows, one of them with a value that is no number: it has no neighbours, and all others find theirs."""
+    monkeypatch.setattr(neighbours, "CELL", 10)
+    x = np.random.default_rng(7).uniform(0, 1, (60, 2))
+    x[5, 0] = np.nan
+    got = neighbours.nearest_rows(spark.createDataFrame(list(enumerate(x.tolist())), "id long, features array<double>"), 3).collect()
+    full = np.nan_to_num(bray_curtis_matrix(x, x), nan=np.inf)
+    np.fill_diagonal(full, np.inf)
+    assert {(r.id, r.neighbour_rank): r.neighbour_id for r in got} == {(i, k + 1): int(j) for i in range(60) if i != 5 for k, j in enumerate(np.argsort(full[i])[:3])}
