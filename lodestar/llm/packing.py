@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.order import running_total
 from lodestar.llm.text import pieces
-from lodestar.llm.tokens import WordTokenizer
+from lodestar.llm.tokens import ENCODED_AT_ONCE, word_tokenizer
 from lodestar.sources import read_table
 
 CAPACITY = 4096
@@ -31,8 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
-        for batch in pieces(batches, "text"):
+        encoder = word_tokenizer(tokenizer)
+        for batch in pieces(batches, "text", ENCODED_AT_ONCE):
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 data = ids.tobytes() + end_id.to_bytes(4, "little")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.packing import END_ID, VOCABULARY
 from lodestar.llm.text import pieces
-from lodestar.llm.tokens import WordTokenizer
+from lodestar.llm.tokens import ENCODED_AT_ONCE, word_tokenizer
 from lodestar.sources import read_table
 from lodestar.sources.sinks import checkpoint_root
 
@@ -173,9 +173,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * n_files)).first()[0]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         kind = moved_as(encoder.size)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", ENCODED_AT_ONCE):
             ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch.column("text").to_pylist())]
             data = [x.astype(kind).tobytes() for x in ids]
             file = np.searchsorted(cuts, batch.column("doc_id").to_numpy(), "left")
@@ -185,7 +185,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
-        size = WordTokenizer(tokenizer).size
+        size = word_tokenizer(tokenizer).size
         bits, kind = bits_for(size), moved_as(size)
         now, writer, part, done = None, None, "", []
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lodestar.llm.tokens import WordTokenizer
+from lodestar.llm.tokens import WordTokenizer, word_tokenizer
 
 PARTS = [*"aAzZ09 _-.,!?'\"<>|/#\n\t", " ", " ", "\u0130", "\u0131", "\u0307", "\u0301", "\u1e9e", "\u00df", "\u03a3", "\u03c3", "\u00a0", "\u2028", "\ufb01", "\u01c5", "\u0345",
          "\u4e2d", "\uac00", "\u0627\u0644", "\u0e01\u0e33", "\U0001f600", "\u200d", "\u00ad", "\x1c", "\x85", "\u2019s", "'s", "'LL", "word", "The", "BILG\u0130.", "<|endoftext|>", "<|", "|>"]
@@ -17,3 +17,22 @@ def test_same_ids_as_the_plain_tokenizer(tokenizer, seed):
     plain = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
     wrong = [t for t, ids, p in zip(texts, WordTokenizer(tokenizer).encode(texts), plain) if ids.tolist() != p.ids]
     assert not wrong, (len(wrong), wrong[:10])
+
+
+def test_words_are_remembered_between_tasks(tokenizer, monkeypatch):
+    """Made-up words: each is encoded once, however often it comes back with other capitals or punctuation."""
+    encoder = word_tokenizer(tokenizer)
+    asked = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (asked.extend(words), learn(words)))
+    plain = Tokenizer.from_file(tokenizer)
+    for text in ("Quorvane zelbrith, zelbrith.", "(quorvane) zelbrith; ZELBRITH!"):
+        assert [ids.tolist() for ids in word_tokenizer(tokenizer).encode([text])] == [plain.encode(text, add_special_tokens=False).ids]
+    assert asked.count("zelbrith") == 1
+    assert not [word for word in asked if "zelbrith" in word and word != "zelbrith"]
+
+
+def test_letters_that_normalisation_splits(tokenizer):
+    texts = ["क़.", "aक़, b", "יִ!", "İ;", "café, Été."]
+    plain = Tokenizer.from_file(tokenizer)
+    assert [x.tolist() for x in WordTokenizer(tokenizer).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
