@@ -40,3 +40,16 @@ def test_few_rows(spark):
 def test_all_samples_fit_no_worse_than_landmarks(spark, small_dir):
     steps = [r.stress for r in coral.coral_ordination_stress_by_iteration(spark, small_dir).orderBy("step").collect()]
     assert len(steps) > 2 and all(a >= b for a, b in zip(steps, steps[1:]))
+
+
+def test_first_positions_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def positions(batches):
+        for rows in batches:
+            computed.add(len(rows))
+            yield rows.assign(x=rows["id"] * 1.0, y=0.0)
+
+    rows = spark.range(60).selectExpr("id", "array(id + 1D, 70D - id) AS features")
+    ordination.refine_ordination(rows.mapInPandas(positions, "id long, features array<double>, x double, y double"))
+    assert computed.value == 60
