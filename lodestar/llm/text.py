@@ -106,6 +106,12 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.xxhash64(c) for c in columns])
 
 
+def return_memory() -> None:
+    """Give the system back what Arrow and NumPy have freed; else a worker, which outlives its tasks, keeps the most it ever took."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in one piece have about ``size`` bytes (or are a single text)."""
     for batch in batches:
@@ -116,3 +122,5 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = 2_000_000
             stop = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+        del batch
+        return_memory()

@@ -63,50 +63,56 @@ class WordTokenizer:
         self.size = self.tokenizer.get_vocab_size()
         self.ends_word = np.zeros(self.size, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        # The words known so far, those used last first, and their ids. In Arrow they take a fraction of the memory of Python's objects.
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for an empty or null one."""
         lists = words_of(pa.array(texts, pa.large_string()).fill_null(""))
         words = lists.flatten().dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         _, bounds, data = ids.buffers()
         ends = np.frombuffer(bounds, np.int64)[lists.offsets.to_numpy()] // 4 if len(ids) else np.zeros(len(lists) + 1, int)
         data = np.frombuffer(data or b"", np.uint32)
         for start, end in zip(ends, ends[1:]):
             yield data[start:end]
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Those not used for long are forgotten first."""
-        if len(self.known) > REMEMBERED // 2:
-            self.known, self.before = {}, self.known
-        known, before = self.known, self.before
-        found = list(map(known.get, words))
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        if missing:
-            new = [words[k] for k in missing]
-            known.update((word, before[word]) for word in new if word in before)
-            self._learn([word for word in new if word not in known])
-            for k, word in zip(missing, new):
-                found[k] = known[word]
-        return found
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        place = at.cast(pa.int64()).fill_null(-1).to_numpy().copy()
+        place[place < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        if len(new):
+            self._learn(new.to_pylist())
+        ids = self.ids.take(pa.array(place))
+        unused = np.ones(len(self.words), bool)
+        unused[place] = False
+        rest = pa.array(np.flatnonzero(unused)[:max(0, REMEMBERED - len(words))])
+        self.words, self.ids = (pa.concat_arrays([now, old.take(rest)]) for now, old in ((words, self.words), (ids, self.ids)))
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words: those of letters joined in long texts, whose ids are cut at the word ends."""
+        found = [b""] * len(words)
         ascii_words, letters, rest = [], [], []
-        for word in words:
-            (rest if not word.lower().isalpha() else ascii_words if word.isascii() and word.islower() else letters).append(word)
+        for k, word in enumerate(words):
+            (rest if not word.lower().isalpha() else ascii_words if word.isascii() and word.islower() else letters).append(k)
         for tokenizer, plain in ((self.bare, ascii_words), (self.tokenizer, letters)):
             for group in batched(plain, 1000):
-                ids = encoded(tokenizer, [" ".join(group)])[0]
+                ids = encoded(tokenizer, [" ".join([words[k] for k in group])])[0]
                 ends = np.flatnonzero(self.ends_word[ids]) + 1
                 if len(ends) == len(group):
                     data, stops = ids.tobytes(), (4 * ends).tolist()
-                    self.known.update(zip(group, [data[a:b] for a, b in zip([0, *stops], stops)]))
+                    for k, a, b in zip(group, [0, *stops], stops):
+                        found[k] = data[a:b]
                 else:
                     rest += group
-        self.known.update((word, ids.tobytes()) for word, ids in zip(rest, encoded(self.tokenizer, rest)))
+        for group in batched(rest, 1000):
+            for k, ids in zip(group, encoded(self.tokenizer, [words[k] for k in group])):
+                found[k] = ids.tobytes()
+        self.words = pa.concat_arrays([self.words, pa.array(words, pa.large_string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(found, pa.large_binary())])
 
 
 @cache

@@ -1,9 +1,15 @@
 """Remembered word ids against the plain tokenizer on made-up, deliberately awkward texts."""
 
+import gc
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from lodestar.llm import text as text_module
+from lodestar.llm import tokens
 from lodestar.llm.tokens import WordTokenizer, word_tokenizer
 
 PARTS = [*"aAzZ09 _-.,!?'\"<>|/#\n\t", " ", " ", "\u0130", "\u0131", "\u0307", "\u0301", "\u1e9e", "\u00df", "\u03a3", "\u03c3", "\u00a0", "\u2028", "\ufb01", "\u01c5", "\u0345",
@@ -32,6 +38,41 @@ def test_words_are_remembered_between_tasks(tokenizer, monkeypatch):
     assert not [word for word in asked if "zelbrith" in word and word != "zelbrith"]
 
 
+def test_remembered_words_take_little_memory(tokenizer):
+    """Made-up words: what a worker keeps between tasks is a few dozen bytes a word, not Python objects."""
+    encoder = WordTokenizer(tokenizer)
+    text = " ".join(f"w{k}x" for k in range(50_000))
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    for _ in encoder.encode([text]):
+        pass
+    gc.collect()
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 80 * 50_000
+
+
+def test_memory_goes_back_after_each_batch(monkeypatch):
+    returned = []
+    monkeypatch.setattr(text_module, "return_memory", lambda: returned.append(len(seen)))
+    seen = []
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", "cd", None, "ef"]})
+    for piece in text_module.pieces(iter([batch, batch]), "text", 4):
+        seen += piece.column("text").to_pylist()
+    assert seen == 2 * ["ab", "cd", None, "ef"]
+    assert returned == [4, 8]
+
+
+def test_words_not_used_for_long_are_forgotten_first(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    encoder = WordTokenizer(tokenizer)
+    plain = Tokenizer.from_file(tokenizer)
+    for text in ("red green", "blue green", "white", "green red black white brown", ""):
+        assert [ids.tolist() for ids in encoder.encode([text])] == [plain.encode(text, add_special_tokens=False).ids]
+        if text == "white":
+            assert sorted(encoder.words.to_pylist()) == ["blue", "green", "white"]
+
+
 def test_letters_that_normalisation_splits(tokenizer):
     texts = ["क़.", "aक़, b", "יִ!", "İ;", "café, Été."]
     plain = Tokenizer.from_file(tokenizer)
