@@ -50,11 +50,18 @@ def related_aggregate(tables: dict[str, DataFrame], links: dict[tuple[str, str],
     kept = {name: df.where(filters[name]) if filters and name in filters else df for name, df in tables.items()}
     groups = [f"_group{k}" for k in range(len(by))]
     start = kept[root].select("*", *[c.alias(g) for g, c in zip(groups, by.values())])
+    tasks = int(start.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stacked = None
     for table in dict.fromkeys([root, *(m.table for m in measures.values())]):
-        rows = start
-        for name, columns in path_between(links, root, table):
-            rows = rows.select(*groups, *columns).distinct().join(kept[name], columns)
+        rows, carried = start, None
+        path = path_between(links, root, table)
+        for (name, columns), (_, onward) in zip(path, [*path[1:], (None, None)]):
+            if carried != columns:
+                # Few bytes can be many keys, so their number of tasks is fixed and not left to the size of the shuffle.
+                rows = rows.select(*groups, *columns).repartition(tasks, *groups, *columns).distinct()
+            # A table on the way that is left by the keys that led to it only has to hold them.
+            carried = columns if onward == columns else None
+            rows = rows.join(kept[name], columns, "left_semi" if carried else "inner")
         rows = rows.select(*groups, *[m.value.alias(name) for name, m in measures.items() if m.table == table])
         stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
     folded = stacked.groupBy(*groups).agg(*[m.fold(F.col(name)).alias(name) for name, m in measures.items()])

@@ -43,3 +43,17 @@ def test_each_row_counts_once_over_three_steps(spark):
         reached = {p for c, r, p in itertools.product(known, regions, prices) if same((c[1], r[0]), (r[0], p[0]), (r[1], p[1]))}
         expected[kind] = (len(mine), sum(c[2] for c in known) if known else None, sum(p[2] for p in reached) if reached else None)
     assert {r.customer: (r.n, r.ages, r.total) for r in got.collect()} == expected
+
+
+def test_a_table_on_the_way_does_not_multiply_keys(spark):
+    """Made-up sales lead to their shop's visits, and from there by the same key to its costs."""
+    tables = {
+        "sales": spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", 3), ("c", None)], "kind string, shop int"),
+        "visits": spark.createDataFrame([(1, k) for k in range(50)] + [(2, 0), (None, 0)], "shop int, day int"),
+        "costs": spark.createDataFrame([(1, 5), (1, 6), (2, 7), (3, 8), (None, 9)], "shop int, cost int"),
+    }
+    got = related_aggregate(tables, {("sales", "visits"): ["shop"], ("visits", "costs"): ["shop"]}, "sales", {"kind": F.col("kind")}, {
+        "n": Measure("sales", F.col("kind"), F.count), "cost": Measure("costs", F.col("cost"), F.sum)})
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 11), ("b", 2, 18), ("c", 2, None)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 1 and plan.count("Join Inner") == 1
