@@ -133,7 +133,7 @@ def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
 
     points = points.mapInPandas(settle, f"node long, features array<double>, ids array<{id_type}>, cell int").checkpoint()
 
-    def search(key, asking, members):
+    def search(asking, members):
         found = []
         if len(asking) and len(members):
             ids, node = members["ids"].to_numpy(), asking["node"].to_numpy()
@@ -146,11 +146,8 @@ def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
                 found.append(pd.DataFrame({"node": node[i][each], "neighbour_id": flat[place], "dissimilarity": apart[each], "reach": reach[each]}))
         return pd.concat(found) if found else pd.DataFrame(columns=["node", "neighbour_id", "dissimilarity", "reach"])
 
-    def searched(asking: DataFrame) -> DataFrame:
-        return asking.groupBy("cell").cogroup(points.select("cell", "features", "ids").groupBy("cell")).applyInPandas(
-            search, f"node long, neighbour_id {id_type}, dissimilarity double, reach double")
-
-    own = searched(points.select("node", "features", "cell", F.lit(float("inf")).alias("reach"))).checkpoint()
+    searched = f"node long, neighbour_id {id_type}, dissimilarity double, reach double"
+    own = points.groupBy("cell").applyInPandas(lambda cell: search(cell.assign(reach=np.inf), cell), searched).checkpoint()
     found = own
     if n_cells > 1:
         corners = points.select("cell", total.alias("total"), F.posexplode("features").alias("column", "value")).groupBy("cell", "column")
@@ -166,7 +163,8 @@ def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
 
         reach = own.groupBy("node").agg(F.min("reach").alias("reach"))
         asking = points.select("node", "features", "cell").join(reach, "node", "left").na.fill(float("inf"), ["reach"])
-        found = own.unionByName(searched(asking.mapInPandas(open_cells, "node long, features array<double>, reach double, cell int")))
+        asking = asking.mapInPandas(open_cells, "node long, features array<double>, reach double, cell int").groupBy("cell")
+        found = own.unionByName(asking.cogroup(points.select("cell", "features", "ids").groupBy("cell")).applyInPandas(search, searched))
     found = first_rows(found.drop("reach"), "node", ["dissimilarity", "neighbour_id"], k + 1, "_rank")
     pairs = rows.select("id", "node").join(found, "node").where("id != neighbour_id")
     return first_rows(pairs, "id", ["dissimilarity", "neighbour_id"], k, "neighbour_rank").select("id", "neighbour_rank", "neighbour_id", "dissimilarity")

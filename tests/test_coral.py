@@ -204,3 +204,25 @@ def test_landmark_shepard_against_numpy(spark, folder):
     everything = np.stack(list(features.values()))
     axes = np.linalg.svd(everything - everything.mean(0), full_matrices=False)[2][:2].T
     assert stress <= fitted(np.hypot(*((a - b) @ axes).T))[1]
+
+
+def test_nearest_samples_clean_the_table_once(spark, tmp_path):
+    """Made-up samples: repeats count once, conflicting and incomplete ones are left out, and the result no longer reads the raw table."""
+    def sample(name, ratio, species="s", group=" High ", **other):
+        return {c: None for c in K.ALL_COLUMNS} | {"sample_id": name, "species": species, "pCO2_groups": group} | dict.fromkeys(K.RATIOS, 1.0) | {"Li_Ca": ratio} | other
+
+    rows = [sample(" a", 1.0), sample("a", 1.0), sample("b", 2.0, group="high"), sample("c", 4.0, species="t"), sample("d", 4.0)]
+    rows += [sample("twice", 1.0), sample("twice", 2.0), sample("no species", 1.0, species=None), sample("no ratio", None), sample("negative", -1.0)]
+    rows += [sample("no number", 1.0, Sr_U=float("nan"))]
+    types = ", ".join(f"{c} {'string' if c in K.TEXT_COLUMNS or c == 'pCO2_groups' else 'double'}" for c in K.ALL_COLUMNS)
+    spark.createDataFrame([tuple(r[c] for c in K.ALL_COLUMNS) for r in rows], types).write.parquet(f"{tmp_path}/coral_samples.parquet")
+    near = K.coral_nearest_samples(spark, str(tmp_path))
+    got = {(r.sample_id, r.neighbour_rank): (r.neighbour_id, round(r.dissimilarity, 9), r.same_species, r.same_group) for r in near.collect()}
+    ab, ac, bc = round(1 / 15, 9), round(3 / 17, 9), round(2 / 18, 9)
+    assert got == {
+        ("a", 1): ("b", ab, True, True), ("a", 2): ("c", ac, False, True), ("a", 3): ("d", ac, True, True),
+        ("b", 1): ("a", ab, True, True), ("b", 2): ("c", bc, False, True), ("b", 3): ("d", bc, True, True),
+        ("c", 1): ("d", 0.0, False, True), ("c", 2): ("b", bc, False, True), ("c", 3): ("a", ac, False, True),
+        ("d", 1): ("c", 0.0, False, True), ("d", 2): ("b", bc, True, True), ("d", 3): ("a", ac, True, True),
+    }
+    assert near.inputFiles() == []
