slip_study_from_files: read and merge the catalog once

Symptom: the study of 2.0 million catalog lines read 12.3 million rows.
Evidence: after loading the files, the account of each file merged the catalog's lines three times, for the count of records, the current events and the partitioned events, and parsed and sorted out the current events twice.
Fix: the merged records are checkpointed with the lines that hold fields, the current events are found from them, and the slip study takes these events instead of finding them again.
Effect: at 1 GB of input CPU 1370 -> 1050 s, shuffle 4.27 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.74 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6251 -> 4134 s, shuffle 25.74 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 30.23 -> 22.41 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1404 -> 1085 s, shuffle 4.27 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.74 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -82,7 +82,11 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed complete records, incomplete-record report) from raw lines."""
-    recs = merge_records(partial_records(lines))
+    return split_merged(merge_records(partial_records(lines)))
+
+
+def split_merged(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from records that are already merged."""
     complete = parse_records(recs.filter(F.col("n_lines") == LINES_PER_RECORD))
     incomplete = recs.filter(F.col("n_lines") < LINES_PER_RECORD).select(
         "source_file", "record_no", "n_lines", "first_line_no"
@@ -113,9 +117,9 @@ def catalog_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_records(read_table(spark, base_dir, "catalog_lines"))[0]
 
 
-def latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current row per event (lazy)."""
-    return latest_per_event(catalog_events(spark, base_dir))
+def latest_events(spark: SparkSession, base_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Current row per event (lazy). A job that has merged the catalog's records already passes them as ``records``."""
+    return latest_per_event(catalog_events(spark, base_dir) if records is None else split_merged(records)[0])
 
 
 def parse_focal_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -120,11 +120,12 @@ def trench_strike_of(thrust: DataFrame, nodes: DataFrame, strike_rows: DataFrame
     )
 
 
-def _inputs(spark: SparkSession, base_dir: str):
+def _inputs(spark: SparkSession, base_dir: str, latest: DataFrame | None = None):
     """Thrust events (checkpointed once: every later branch reuses them instead of
-    re-parsing the catalog), trench nodes and strike rows."""
+    re-parsing the catalog), trench nodes and strike rows. ``latest`` has the current
+    events, if the job has them already."""
     checkpoint_root(spark)
-    thrust = thrust_of(latest_events(spark, base_dir)).checkpoint(eager=True)
+    thrust = thrust_of(latest_events(spark, base_dir) if latest is None else latest).checkpoint(eager=True)
     return thrust, trench_nodes(spark, base_dir), slab_strike_clean(spark, base_dir)
 
 
@@ -178,9 +179,9 @@ def obliquity_of(thrust: DataFrame, vectors: DataFrame, plate_rows: DataFrame) -
     )
 
 
-def obliquity_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def obliquity_table(spark: SparkSession, base_dir: str, latest: DataFrame | None = None) -> DataFrame:
     """The whole slip-obliquity table (lazy)."""
-    thrust, nodes, strikes = _inputs(spark, base_dir)
+    thrust, nodes, strikes = _inputs(spark, base_dir, latest)
     trench = trench_strike_of(thrust, nodes, strikes).checkpoint(eager=True)
     plate_rows = plate_motion_of(trench, plates_for_join(spark, base_dir))
     return obliquity_of(thrust, slip_vectors_of(thrust), plate_rows)
@@ -204,8 +205,8 @@ def partitioned_of(obl: DataFrame) -> DataFrame:
     return obl.filter(keep)
 
 
-def partitioned_slip_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return partitioned_of(obliquity_table(spark, base_dir))
+def partitioned_slip_events(spark: SparkSession, base_dir: str, latest: DataFrame | None = None) -> DataFrame:
+    return partitioned_of(obliquity_table(spark, base_dir, latest))
 
 
 def region_tags_of(obl: DataFrame) -> DataFrame:

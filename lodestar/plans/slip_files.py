@@ -36,14 +36,17 @@ def load_study_files(spark: SparkSession, folder: str, tables: str) -> str:
 
 
 def catalog_file_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per catalog file: complete and incomplete records, and how many current, thrust and partitioned events come from it."""
+    """Per catalog file: complete and incomplete records, and how many current, thrust and partitioned events come from it.
+
+    The catalog is read and merged once: its records and current events serve all later steps."""
     checkpoint_root(spark)
     whole = F.col("n_lines") == LINES_PER_RECORD
-    records = merge_records(partial_records(read_table(spark, base_dir, "catalog_lines")))
-    records = records.groupBy("source_file").agg(F.count_if(whole).alias("n_records"), F.count_if(~whole).alias("n_incomplete"))
-    latest = latest_events(spark, base_dir).checkpoint()
+    merged = merge_records(partial_records(read_table(spark, base_dir, "catalog_lines")))
+    merged = merged.drop("l3", "l4").checkpoint()  # they count as lines, but no field is read from them
+    records = merged.groupBy("source_file").agg(F.count_if(whole).alias("n_records"), F.count_if(~whole).alias("n_incomplete"))
+    latest = latest_events(spark, base_dir, merged).checkpoint()
     thrust = thrust_of(latest).select("event_id", F.lit(1).alias("thrust"))
-    partitioned = partitioned_slip_events(spark, base_dir).select("event_id", F.lit(1).alias("partitioned")).distinct()
+    partitioned = partitioned_slip_events(spark, base_dir, latest).select("event_id", F.lit(1).alias("partitioned")).distinct()
     events = latest.select("source_file", "event_id").join(thrust, "event_id", "left").join(partitioned, "event_id", "left")
     events = events.groupBy("source_file").agg(F.count("*").alias("n_current"), F.count("thrust").alias("n_thrust"), F.count("partitioned").alias("n_partitioned"))
     return records.join(events, "source_file", "left").na.fill(0).select(*records.columns, *events.columns[1:])

@@ -18,7 +18,9 @@ from lodestar.operators.nearest import nearest_on_ellipsoid, nearest_on_sphere
 from lodestar.plans import catalog as C
 from lodestar.plans import gps as G
 from lodestar.plans import slip as S
+from lodestar.plans import slip_files
 from lodestar.plans.trench_cells import cell_summary
+from lodestar.sources.tables import read_table
 from lodestar.streaming import catalog_stream
 from lodestar.streaming.catalog_stream import ingest_catalog_stream, process_batch
 
@@ -259,3 +261,29 @@ def test_numbers_out_of_range_are_null(spark):
     stations, _ = G.ingest_split(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
     got = {r.sta: (str(r.date_1), r.date_m, r.n, r.lon) for r in stations.collect()}
     assert got == {"A": ("2019-07-02", None, None, 190.0), "B": ("None", None, 7, 190.0), "C": ("2021-01-01", None, None, 190.0)}
+
+
+def test_file_account_reads_the_catalog_once(spark, tmp_path, monkeypatch):
+    """Invented records: an event revised in a later file, one repeated, one that slips obliquely, one outside the box and incomplete ones."""
+    def numbered(file, *records):
+        return [(file, number, line) for number, line in enumerate((line for r in records for line in r), 1)]
+
+    first, oblique = invented_record("A1"), invented_record("B1", planes="130 20   90 310 70   90")
+    nameless, cut = [first[0], " " * 16, *first[2:]], [*first[:2], None, *first[3:]]
+    lines = numbered("a", first, oblique, invented_record("C1", lat=10.0)) + numbered("b", first, first, nameless, cut)
+    lines += numbered("c", cut) + numbered("a", first)[:3] + [(None, n, line) for _, n, line in numbered("", invented_record("D1"))]
+    tables = {
+        "catalog_lines": (lines, "source_file string, line_no long, line string"),
+        "slab_depth": ([(145.3, 42.0, -5.0), (145.3, 43.0, None)], "lon double, lat double, depth double"),
+        "slab_strike": ([(145.3, 42.0, 130.0)], "lon double, lat double, strike double"),
+        "plate_motion": ([(1, 42.0, 145.0, 80.0, 70.0, 0.0, 0.0, "P")],
+                         "no int, lat double, long double, vel double, azimuth double, n_vel double, e_vel double, reference_plate string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    read = []
+    for module in (C, S, slip_files):
+        monkeypatch.setattr(module, "read_table", lambda spark, base, name: read.append(name) or read_table(spark, base, name))
+    account = slip_files.catalog_file_account(spark, str(tmp_path))
+    assert sorted(map(tuple, account.collect()), key=str) == [("a", 3, 0, 2, 1, 1), ("b", 3, 1, 1, 1, 0), ("c", 0, 1, 0, 0, 0), (None, 1, 0, 0, 0, 0)]
+    assert read.count("catalog_lines") == 1 and not any("catalog_lines" in f for f in account.inputFiles())
